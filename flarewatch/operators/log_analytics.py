@@ -144,7 +144,7 @@ def trigger_relative_risk(log: DataFrame) -> DataFrame:
         present.alias("flare_rate_present"),
         absent.alias("flare_rate_absent"),
         F.when(absent > 0, present / absent).otherwise(F.lit(0.0)).alias("relative_risk"),
-        _impact_category(f, n, big_n, big_f).alias("impact_category"),
+        _impact_category(f, n, big_f, big_n).alias("impact_category"),
     )
 
 
