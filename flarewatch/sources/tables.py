@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from datetime import datetime, timezone
@@ -55,6 +56,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/flarewatch/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """Stable folder for outputs of ``kind`` derived from the input ``source``
+    (model versions, history rows, log appends), under the work folder."""
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/flarewatch/{kind}/{digest}"
+
+
 def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version folder under ``base`` and return its path.
 
