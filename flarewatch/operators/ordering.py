@@ -5,6 +5,11 @@ third of the rows) funnels everything into one task.  The helpers here sort
 with a range partitioner instead, number or sum rows inside each range
 partition, and add per-partition offsets taken from a table whose size is
 bounded by the number of partitions.
+
+The range-partitioned rows are materialised once with a reliable checkpoint
+before they are read twice (for the per-partition totals and for the rows
+themselves): range bounds come from sampling, and two executions of the same
+exchange may sample differently, which would misalign the offsets.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flarewatch.sources.tables import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id << 33 | row index
 
 
@@ -39,6 +46,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: s
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    tagged = checkpointed(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -60,7 +68,7 @@ def running_total_before(df: DataFrame, groups: Sequence[str], order: Sequence[s
     """
     n = _partitions(df, num_partitions)
     keys = list(groups) + list(order)
-    parted = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    parted = checkpointed(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = parted.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
     totals = parted.groupBy("_pid", *groups).agg(F.sum(value).alias("_t"))

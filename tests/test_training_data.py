@@ -104,3 +104,24 @@ def test_band_lookup_fixture(spark, sf001, sex, age, band, mean):
     r = td.band_lookup(df, spark.read.parquet(f"{sf001}/bmi_bands.parquet")).collect()[0]
     assert (r.band_id, r.expected_bmi) == (band, mean)
     assert (r.band_id is None) == (r.expected_bmi_sd is None)
+
+
+def test_split_quota_holds_when_materialised(spark):
+    """The split must not depend on how often Spark re-executes the range sort."""
+    from flarewatch.sources.tables import checkpointed
+
+    rows = spark.read.parquet(os.path.join(data_root(), "sf0.1", "training_rows.parquet"))
+    flagged = checkpointed(td.stratified_test_flags(rows.select("row_id", "inflammation"), "inflammation", ["row_id"]))
+    n = rows.count()
+    assert flagged.filter("is_test").count() == math.ceil(0.2 * n)
+
+
+def test_positions_are_a_permutation_when_materialised(spark):
+    from flarewatch.operators.ordering import with_positions
+    from flarewatch.sources.tables import checkpointed
+
+    rows = spark.read.parquet(os.path.join(data_root(), "sf0.1", "training_rows.parquet")).select("row_id")
+    pos = checkpointed(with_positions(rows, ["row_id"], "p", num_partitions=13))
+    r = pos.agg(F.count("*").alias("n"), F.countDistinct("p").alias("d"), F.min("p").alias("lo"),
+                F.max("p").alias("hi")).collect()[0]
+    assert (r.n, r.d, r.lo, r.hi) == (r.n, r.n, 1, r.n)
