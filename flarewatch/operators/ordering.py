@@ -85,44 +85,46 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
                     num_partitions: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, per group, fully distributed.
 
-    For ``n`` non-null values, quantile ``p`` sits at position ``p (n - 1)``
-    of the sorted values; the two closest ranks are fetched by a join on
-    global positions instead of holding all values of a group in one buffer.
-    Returns one row per group with a column ``q<index>`` per probability.
+    For ``n`` non-null values, quantile ``p`` sits at 0-based rank
+    ``h = p (n - 1)`` of the sorted values; the result interpolates between
+    the values at ranks ``floor(h)`` and ``ceil(h)``.  Values are first
+    counted per (group, value) -- a partial aggregate, so repeated values
+    cost nothing in the sort -- and each distinct value then covers the
+    rank range ``[before, before + count)`` given by a distributed running
+    total.  The wanted ranks (groups x probabilities x 2 rows) are matched
+    to those ranges by a broadcast join.  Returns one row per group with a
+    column ``q<index>`` per probability.
     """
-    vals = long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull()
+    counted = (
+        long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy("_g", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    pos = with_positions(vals, ["_g", "_v"], "_pos", num_partitions)
-    starts = pos.groupBy("_g").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = starts.select(
+    ranged = running_total_before(counted, ["_g"], ["_v"], "_c", "_before", num_partitions)
+    sizes = counted.groupBy("_g").agg(F.sum("_c").alias("_n"))
+    wanted = sizes.select(
         "_g",
-        "_start",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        (F.lit(p) * (F.col("_n") - 1)).alias("h"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("w"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("h"))
+                            for i, p in enumerate(probs)])).alias("w"),
     ).select(
         "_g",
         F.col("w.i").alias("_i"),
         F.col("w.h").alias("_h"),
-        (F.col("_start") + F.floor("w.h")).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.ceil("w.h")).cast("bigint").alias("_hi"),
+        F.floor("w.h").cast("bigint").alias("_lo"),
+        F.ceil("w.h").cast("bigint").alias("_hi"),
     )
-    needed = wanted.select("_g", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    # At most groups x probabilities x 2 rows: a proven bound for the broadcast.
-    picked = pos.join(F.broadcast(needed.distinct()), ["_g", "_pos"]).select("_g", "_pos", "_v")
-    lo = picked.select("_g", F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select("_g", F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+
+    def value_at(rank_col: str, out: str) -> DataFrame:
+        # wanted has groups x probabilities rows: a proven bound for the broadcast.
+        w = F.broadcast(wanted.select(F.col("_g").alias("_wg"), "_i", F.col(rank_col).alias("_r")))
+        cond = (F.col("_g") == F.col("_wg")) & (F.col("_before") <= F.col("_r")) & (
+            F.col("_r") < F.col("_before") + F.col("_c"))
+        return ranged.join(w, cond).select(F.col("_wg").alias("_g"), "_i", F.col("_v").alias(out))
+
     interp = (
-        wanted.join(lo, ["_g", "_lo"]).join(hi, ["_g", "_hi"])
+        wanted.join(value_at("_lo", "_vlo"), ["_g", "_i"])
+        .join(value_at("_hi", "_vhi"), ["_g", "_i"])
         .select(
             "_g",
             "_i",
