@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from flarewatch.functions.time import utc_date
 from flarewatch.operators.log_parsing import parse_log
-from flarewatch.sources.tables import checkpointed, new_run_dir, read_table
+from flarewatch.sources.tables import new_run_dir, read_table
 
 
 def parse_prediction_log(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Typed log: parsed triggers, features as columns, a features_ok flag.
 
-    Rows whose features text is not a JSON object are written to a
-    quarantine table; the typed log is written partitioned by the UTC date of
-    ``ts`` and read back (JSON is parsed once, in the checkpointed step).
+    The typed log is written once, partitioned by the UTC date of ``ts``
+    (JSON is parsed in that single pass); rows whose features text is not a
+    JSON object are then copied from it into a quarantine table, reading
+    only the flag-filtered rows.
     """
     run = run_dir or new_run_dir(spark, "parsed_log")
-    typed = checkpointed(parse_log(read_table(spark, data_dir, "prediction_log")))
-    typed.filter(~F.col("features_ok")).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    typed = parse_log(read_table(spark, data_dir, "prediction_log"))
     typed.withColumn("date", utc_date("ts")).write.mode("errorifexists").partitionBy("date").parquet(f"{run}/typed")
-    return spark.read.parquet(f"{run}/typed").drop("date")
+    stored = spark.read.parquet(f"{run}/typed")
+    stored.filter(~F.col("features_ok")).drop("date").write.mode("errorifexists").parquet(f"{run}/quarantine")
+    return stored.drop("date")
