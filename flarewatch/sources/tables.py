@@ -33,6 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs: the session's checkpoint directory.
 

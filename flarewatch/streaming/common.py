@@ -8,17 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flarewatch.sources.tables import filesystem
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file
     as a glob that matches only that file."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -33,7 +30,7 @@ def parquet_stream(spark: SparkSession, source: str, schema: StructType, max_fil
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    fs, p = filesystem(spark, f"{path}/_SUCCESS")
     return bool(fs.exists(p))
 
 
@@ -67,7 +64,7 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All committed batch outputs under ``path`` (the batch column dropped)."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         if schema is None:
             raise FileNotFoundError(path)
