@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flarewatch.functions.json import triggers_or_empty
 from flarewatch.functions.rules import load_rules
 from flarewatch.functions.scoring import confidence, count_high, predicted_class, risk_level
-from flarewatch.functions.time import DEFAULT_DAYS, in_trailing_window
+from flarewatch.functions.time import DEFAULT_DAYS, in_trailing_window, window_start
 from flarewatch.operators import log_analytics as la
 from flarewatch.operators import users as us
 from flarewatch.sources.tables import read_table
@@ -22,7 +22,16 @@ NAME_RULES = "names_7"
 
 
 def log_window(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log").filter(in_trailing_window("ts", as_of, days))
+    return trailing(read_table(spark, data_dir, "prediction_log"), as_of, days)
+
+
+def trailing(log: DataFrame, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Rows with ``ts >= as_of - days``.  A log partitioned by ``date`` (UTC
+    date of ts, as this library writes it) is also pruned by folder."""
+    rows = log.filter(in_trailing_window("ts", as_of, days))
+    if "date" in log.columns:
+        rows = rows.filter(F.col("date") >= F.lit(window_start(as_of, days).date())).drop("date")
+    return rows
 
 
 def _rules(spark: SparkSession, data_dir: str, rule_set: str = NAME_RULES):
@@ -101,7 +110,7 @@ def user_log_scan(spark: SparkSession, data_dir: str, user: str | None = None, a
     """One user's windowed predictions, newest first (default: the busiest user)."""
     log = read_table(spark, data_dir, "prediction_log")
     target = user if user is not None else us.busiest_user(log)
-    return us.user_log_scan(log.filter(in_trailing_window("ts", as_of, days)), target)
+    return us.user_log_scan(trailing(log, as_of, days), target)
 
 
 def log_window_scan(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -46,3 +46,16 @@ def test_per_user_work_aggregates_map_side(spark, sf001, job):
 def test_dedupe_aggregates_map_side(spark, sf001):
     p = plan_text(observations.dedupe_observations(spark, sf001))
     assert "partial_first" in p or "partial_" in p
+
+
+def test_partitioned_log_is_pruned_by_date(spark, sf001, tmp_path_factory):
+    from flarewatch.functions.time import utc_date
+    from flarewatch.plans.log_analytics import trailing
+
+    folder = str(tmp_path_factory.mktemp("log") / "table")
+    log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
+    log.withColumn("date", utc_date("ts")).write.partitionBy("date").parquet(folder)
+    stored = spark.read.parquet(folder)
+    window = trailing(stored)
+    assert "PartitionFilters: [isnotnull(date" in plan_text(window)
+    assert window.count() == trailing(log).count()
