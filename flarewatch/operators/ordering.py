@@ -24,10 +24,13 @@ from flarewatch.sources.tables import checkpointed
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id << 33 | row index
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_sorted(df: DataFrame, keys: Sequence[Column | str], num_partitions: int | None) -> DataFrame:
+    """Range-partition by ``keys``.  Without an explicit count the session's
+    shuffle partitions apply and adaptive execution may merge small ones
+    (order is kept: only neighbouring ranges are merged)."""
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(num_partitions, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position",
@@ -38,9 +41,8 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: s
     comes from ``monotonically_increasing_id`` and the partition's offset from
     the row counts of the partitions before it.
     """
-    n = _partitions(df, num_partitions)
     tagged = (
-        df.repartitionByRange(n, *order)
+        _range_sorted(df, order, num_partitions)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
@@ -66,9 +68,8 @@ def running_total_before(df: DataFrame, groups: Sequence[str], order: Sequence[s
     is range-partitioned; each (partition, group) slice is summed locally and
     offset by the totals of the same group in earlier partitions.
     """
-    n = _partitions(df, num_partitions)
     keys = list(groups) + list(order)
-    parted = checkpointed(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    parted = checkpointed(_range_sorted(df, keys, num_partitions).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = parted.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
     totals = parted.groupBy("_pid", *groups).agg(F.sum(value).alias("_t"))
