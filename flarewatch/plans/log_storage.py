@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flarewatch.functions.time import utc_date
 from flarewatch.operators.log_parsing import parse_log
+from flarewatch.sources.prediction_log import by_date
 from flarewatch.sources.tables import new_run_dir, read_table
 
 
@@ -20,7 +20,7 @@ def parse_prediction_log(spark: SparkSession, data_dir: str, run_dir: str | None
     """
     run = run_dir or new_run_dir(spark, "parsed_log")
     typed = parse_log(read_table(spark, data_dir, "prediction_log"))
-    typed.withColumn("date", utc_date("ts")).write.mode("errorifexists").partitionBy("date").parquet(f"{run}/typed")
+    by_date(typed).write.mode("errorifexists").partitionBy("date").parquet(f"{run}/typed")
     stored = spark.read.parquet(f"{run}/typed")
     stored.filter(~F.col("features_ok")).drop("date").write.mode("errorifexists").parquet(f"{run}/quarantine")
     return stored.drop("date")

@@ -30,6 +30,16 @@ def log_rows(scored: DataFrame, features: Sequence[str], id_col: str = "obs_id",
     )
 
 
+def by_date(rows: DataFrame, key: str = "id") -> DataFrame:
+    """Add ``date`` (UTC date of ts) and range-partition on (date, key).
+
+    Each task then writes few date folders, and a busy day is spread over
+    several tasks instead of one (hash partitioning on the date alone would
+    put a whole day in one task).
+    """
+    return rows.withColumn("date", utc_date("ts")).repartitionByRange("date", key)
+
+
 def append_log(rows: DataFrame, path: str) -> None:
     """Append to the log, one folder per UTC date (partition pruning on ``date``)."""
-    rows.withColumn("date", utc_date("ts")).write.mode("append").partitionBy("date").parquet(path)
+    by_date(rows).write.mode("append").partitionBy("date").parquet(path)

@@ -12,11 +12,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flarewatch.functions.time import utc_date
 from flarewatch.functions.validation import MODEL_FEATURES, is_valid
 from flarewatch.operators import observations as ob
 from flarewatch.operators.scoring import SCORE_COLUMNS, score_valid
-from flarewatch.sources.prediction_log import log_rows
+from flarewatch.sources.prediction_log import by_date, log_rows
 from flarewatch.streaming.common import parquet_stream, read_batches, run_available, write_batch_once
 
 DEDUPE_WATERMARK = "1 day"
@@ -56,8 +55,7 @@ def score_stream(spark: SparkSession, source: str, schema: StructType, model: Pi
         scored = score_valid(valid, model, rules).persist()
         write_batch_once(scored.select(*SCORE_COLUMNS), f"{out_dir}/scored/batch={batch_id}")
         write_batch_once(ob.rejected_rows(batch), f"{out_dir}/quarantine/batch={batch_id}")
-        write_batch_once(log_rows(scored, MODEL_FEATURES).withColumn("date", utc_date("ts")),
-                         f"{log_dir}/batch={batch_id}", ["date"])
+        write_batch_once(by_date(log_rows(scored, MODEL_FEATURES)), f"{log_dir}/batch={batch_id}", ["date"])
         scored.unpersist()
         batch.unpersist()
 
