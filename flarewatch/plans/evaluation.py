@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flarewatch.functions.validation import LABEL
 from flarewatch.operators import metrics as mt
-from flarewatch.sources.tables import read_table
+from flarewatch.sources.csv import comparison_csv_rows, read_comparison_csv, write_csv
+from flarewatch.sources.tables import new_run_dir, read_table
 
 GROUPS = ["model_name", "feature_set"]
 
@@ -39,3 +40,15 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and AUC side by side per model and feature set."""
     return mt.comparison(labelled_holdout(spark, data_dir), GROUPS, label=LABEL)
+
+
+# Feature counts of the two holdout feature sets, as the exported comparison table records them.
+FEATURE_SET_SIZES = {"combined": 11, "separate": 12}
+
+
+def comparison_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model comparison exported as header CSV (Model, Type, Features,
+    Accuracy, Precision, Recall, F1, AUC) and read back with that fixed schema."""
+    rows = comparison_csv_rows(model_comparison(spark, data_dir), FEATURE_SET_SIZES)
+    path = write_csv(rows, out_dir or new_run_dir(spark, "comparison_csv"))
+    return read_comparison_csv(spark, path)

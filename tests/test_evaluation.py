@@ -14,7 +14,8 @@ from tests.conftest import data_root
 from tests.frames import assert_same
 
 
-@pytest.mark.parametrize("name", ["confusion_metrics", "class_report", "roc_auc", "model_comparison"])
+@pytest.mark.parametrize("name", ["confusion_metrics", "class_report", "roc_auc", "model_comparison",
+                                  "comparison_csv_roundtrip"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     d = os.path.join(data_root(), folder)
