@@ -56,3 +56,11 @@ def stream_trigger_frequency(spark: SparkSession, data_dir: str, run_dir: str |
     return log_rollups.trigger_rollup_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
         f"{run}/checkpoint")
+
+
+def stream_user_summary(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per-user totals and flare rate kept from the prediction log read as a stream."""
+    run = run_dir or new_run_dir(spark, "stream_users")
+    return log_rollups.user_rollup_stream(
+        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
+        f"{run}/checkpoint")

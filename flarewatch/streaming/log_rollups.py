@@ -42,3 +42,18 @@ def trigger_rollup_stream(spark: SparkSession, source: str, schema: StructType,
                               max_files_per_trigger)
     cols = ["count", "high_count", "flare_count"]
     return partials.groupBy("date", "trigger").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+
+
+def user_rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
+                       max_files_per_trigger: int = 1) -> DataFrame:
+    """Per user (byte for byte): predictions, flares and flare rate over all rows seen."""
+    def partial(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("total_predictions"), F.count_if(F.col("prediction") == 1).alias("flare_count"))
+
+    partials = _rollup_stream(spark, source, schema, out_dir, checkpoint, partial, max_files_per_trigger)
+    totals = partials.groupBy("user_id").agg(
+        F.sum("total_predictions").cast("bigint").alias("total_predictions"),
+        F.sum("flare_count").cast("bigint").alias("flare_count"),
+    )
+    return totals.withColumn("flare_rate", F.col("flare_count") / F.col("total_predictions"))

@@ -103,3 +103,7 @@ def test_parse_log_flags_broken_documents(spark):
     assert [out[i].features_ok for i in range(4)] == [False, False, False, True]
     assert all(out[i].sleep_hours is None and out[i].sex is None for i in range(4))
     assert out[3].bmi == 31.0 and out[3].triggers == []
+
+
+def test_user_stream_equals_batch(spark, odd):
+    assert_same(streams.stream_user_summary(spark, odd), odd, reference_sql("stream_user_summary"))
