@@ -125,3 +125,19 @@ def test_positions_are_a_permutation_when_materialised(spark):
     r = pos.agg(F.count("*").alias("n"), F.countDistinct("p").alias("d"), F.min("p").alias("lo"),
                 F.max("p").alias("hi")).collect()[0]
     assert (r.n, r.d, r.lo, r.hi) == (r.n, r.n, 1, r.n)
+
+
+def test_heavily_copied_row_is_split_by_quota(spark):
+    from flarewatch.plans.training import split_for_training
+
+    # made-up rows: row 1 is stored 3,000 times, a third of the table
+    rows = [(1, 1.0, 1)] * 3000 + [(i, float(i), i % 2) for i in range(2, 6002)]
+    df = spark.createDataFrame(rows, "row_id long, age double, inflammation int").repartition(5)
+    flagged = split_for_training(df, ["age"], impute=False)
+    n = flagged.count()
+    assert n == 9000
+    assert flagged.filter("is_test").count() == math.ceil(0.2 * n)
+    for label in (0, 1):
+        n_c = flagged.filter(F.col("inflammation") == label).count()
+        t_c = flagged.filter((F.col("inflammation") == label) & F.col("is_test")).count()
+        assert math.floor(0.2 * n_c) <= t_c <= math.ceil(0.2 * n_c)
