@@ -12,7 +12,7 @@ from flarewatch.plans import log_analytics as jobs
 from flarewatch.plans import reference_sql
 from tests.frames import assert_same
 
-ORACLE_JOBS = [
+SQL_CHECKED_JOBS = [
     "analytics_overview",
     "analytics_triggers",
     "analytics_combinations",
@@ -34,7 +34,7 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", ORACLE_JOBS)
+@pytest.mark.parametrize("name", SQL_CHECKED_JOBS)
 def test_job_matches_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
 

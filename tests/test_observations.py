@@ -14,11 +14,11 @@ from flarewatch.plans import observations as jobs
 from flarewatch.plans import reference_sql
 from tests.frames import assert_same
 
-ORACLE_JOBS = ["dedupe_observations", "validate_observations", "observation_rejects", "reject_reason_counts",
+SQL_CHECKED_JOBS = ["dedupe_observations", "validate_observations", "observation_rejects", "reject_reason_counts",
                "compute_triggers"]
 
 
-@pytest.mark.parametrize("name", ORACLE_JOBS)
+@pytest.mark.parametrize("name", SQL_CHECKED_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     from tests.conftest import data_root

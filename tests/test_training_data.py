@@ -14,11 +14,11 @@ from flarewatch.plans import training_data as jobs
 from tests.conftest import data_root
 from tests.frames import assert_same, duck
 
-ORACLE_JOBS = ["class_balance", "column_profile", "check_training_columns", "impute_training_medians",
+SQL_CHECKED_JOBS = ["class_balance", "column_profile", "check_training_columns", "impute_training_medians",
                "standardise_features", "rule_score", "bmi_band_lookup", "training_csv_roundtrip"]
 
 
-@pytest.mark.parametrize("name", ORACLE_JOBS)
+@pytest.mark.parametrize("name", SQL_CHECKED_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     d = os.path.join(data_root(), folder)

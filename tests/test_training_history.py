@@ -13,12 +13,12 @@ from flarewatch.plans import reference_sql
 from flarewatch.plans import training_history as jobs
 from tests.frames import assert_same
 
-ORACLE_JOBS = ["latest_model_run", "quality_gate", "retrain_check", "training_history_union",
+SQL_CHECKED_JOBS = ["latest_model_run", "quality_gate", "retrain_check", "training_history_union",
                "feature_importance_report", "importance_ranking", "category_importance_totals", "model_info_report",
                "daily_summary_upsert", "daily_summary_refresh"]
 
 
-@pytest.mark.parametrize("name", ORACLE_JOBS)
+@pytest.mark.parametrize("name", SQL_CHECKED_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     import os
