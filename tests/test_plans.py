@@ -59,3 +59,19 @@ def test_partitioned_log_is_pruned_by_date(spark, sf001, tmp_path_factory):
     window = trailing(stored)
     assert "PartitionFilters: [isnotnull(date" in plan_text(window)
     assert window.count() == trailing(log).count()
+
+
+@pytest.mark.parametrize("name", ["daily_summary_counts", "analytics_overview", "user_recent_predictions"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    from flarewatch.plans import reference_sql
+    from tests.frames import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(log_analytics, name)(spark, sf001)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows
+    assert_same(spark.createDataFrame(rows, df.schema), sf001, reference_sql(name))
