@@ -7,8 +7,10 @@ steps, not a sort.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,31 @@ from flarewatch.functions.time import as_utc, whole_days_between
 RUN_ORDER = ("trained_at", "run_id")
 
 
+@dataclass(frozen=True)
+class RetrainSettings:
+    """Thresholds of the retrain decision and of the quality gate."""
+
+    min_new_samples: int = 50
+    min_days: int = 7
+    min_accuracy: float = 0.70
+    min_auc: float = 0.75
+    min_improvement: float = 0.00
+
+    def overlay(self, overrides: Mapping[str, Any] | None) -> RetrainSettings:
+        """Shallow overlay of a flat mapping on these settings.
+
+        Unknown keys (for example a nested section) are rejected instead of
+        being silently ignored, so a misplaced setting cannot leave the
+        defaults in force unnoticed.
+        """
+        if not overrides:
+            return self
+        unknown = set(overrides) - {f.name for f in fields(self)}
+        if unknown:
+            raise ValueError(f"unknown retrain settings: {', '.join(sorted(unknown))}")
+        return replace(self, **overrides)
+
+
 def _latest(*cols: str):
     return F.max_by(F.struct(*cols), F.struct(*RUN_ORDER))
 

@@ -102,3 +102,19 @@ def test_importance_report_without_importances(spark, sf001):
     cat = spark.read.parquet(f"{sf001}/feature_catalog.parquet")
     rows = rn.importance_report(latest, ["age", "bmi"], cat).collect()
     assert {(r.feature, r.importance, r.category) for r in rows} == {("age", 0.0, "unknown"), ("bmi", 0.0, "unknown")}
+
+
+def test_settings_overlay():
+    s = rn.RetrainSettings().overlay({"min_new_samples": 100})
+    assert (s.min_new_samples, s.min_accuracy) == (100, 0.70)
+    with pytest.raises(ValueError, match="retrain"):
+        rn.RetrainSettings().overlay({"retrain": {"min_new_samples": 100}})
+
+
+def test_no_retrain_writes_nothing(spark, sf001):
+    from flarewatch.plans import training
+
+    # a far-off threshold set and an as_of right after the last run: nothing applies
+    out = training.auto_retrain_model(spark, sf001, as_of="2025-12-26T00:00:00",
+                                      settings={"min_new_samples": 10**12, "min_accuracy": 0.0}).collect()[0]
+    assert out.trained is False and out.valid is None and out.accuracy is None and out.reasons == []
