@@ -18,7 +18,7 @@ def score_valid(valid: DataFrame, model: PipelineModel, rules) -> DataFrame:
     features = md.feature_order(model)
     imps = md.importances(model, features)
     scored = model.transform(valid)
-    p = md.flare_probability(scored)
+    p = md.flare_probability()
     out = scored.select(*valid.columns, p.alias("probability"))
     out = out.withColumn("prediction", predicted_class(F.col("probability"))).withColumn(
         "triggers", severity_triggers(rules, F.struct(*[F.col(c) for c in dict.fromkeys(r.feature for r in rules)]), imps)
