@@ -119,3 +119,19 @@ def test_combination_key_is_order_free(spark):
     got = {r.id: r for r in la.combination_keys(_log(spark, rows)).collect()}
     assert got[1].combination == got[2].combination == "B + a + b"
     assert got[1].n_triggers == 3
+
+
+def test_user_insights_is_the_three_user_views(spark, sf001):
+    doc = {r.user_id: r for r in jobs.user_insights(spark, sf001).collect()}
+    summary = {r.user_id: r for r in jobs.user_summary(spark, sf001).collect()}
+    assert doc.keys() == summary.keys()
+    top = {}
+    for r in jobs.user_top_triggers(spark, sf001).collect():
+        top.setdefault(r.user_id, []).append((r.rank, r.trigger, r["count"], r.flare_correlation))
+    recent = {}
+    for r in jobs.user_recent_predictions(spark, sf001).collect():
+        recent.setdefault(r.user_id, []).append((r.position, r.id))
+    for user, d in doc.items():
+        assert (d.total_predictions, d.flare_count) == (summary[user].total_predictions, summary[user].flare_count)
+        assert [tuple(t) for t in d.top_triggers] == sorted(top.get(user, []))
+        assert [(p.position, p.id) for p in d.recent_predictions] == sorted(recent[user])
