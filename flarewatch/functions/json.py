@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,22 @@ def is_json_object(text: str | Column) -> Column:
 def importance_map(text: str | Column) -> Column:
     """``MAP<STRING, DOUBLE>`` of a feature -> importance JSON object."""
     return F.from_json(_col(text), T.MapType(T.StringType(), T.DoubleType()))
+
+
+def log_triggers(log: DataFrame) -> Column:
+    """The log's trigger array: parsed from JSON text, or taken as is when the
+    log is already stored typed (parse once, query many times)."""
+    if isinstance(log.schema["triggers"].dataType, T.StringType):
+        return parse_triggers("triggers")
+    return F.col("triggers")
+
+
+def log_features(log: DataFrame, names: Iterable[str]) -> Column:
+    """Struct of the named features: parsed from the ``features`` JSON text,
+    or built from typed feature columns (absent ones null) when the log is
+    stored typed."""
+    wanted = list(dict.fromkeys(names))
+    if "features" in log.columns and isinstance(log.schema["features"].dataType, T.StringType):
+        return parse_features("features", wanted)
+    return F.struct(*[(F.col(n).cast("double") if n in log.columns else F.lit(None).cast("double")).alias(n)
+                      for n in wanted])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flarewatch.functions.json import distinct_trigger_names, parse_triggers
+from flarewatch.functions.json import distinct_trigger_names, log_triggers
 from flarewatch.functions.scoring import safe_ratio
 from flarewatch.functions.time import utc_date
 
@@ -41,7 +41,7 @@ def overview(log: DataFrame, period_days: int) -> DataFrame:
 
 def trigger_elements(log: DataFrame, *keep: str) -> DataFrame:
     """One row per stored trigger element (``e``), with the requested columns."""
-    return log.select(*keep, F.explode(parse_triggers("triggers")).alias("e"))
+    return log.select(*keep, F.explode(log_triggers(log)).alias("e"))
 
 
 def trigger_frequency(log: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def trigger_relative_risk(log: DataFrame) -> DataFrame:
     trigger cross product is ever formed.
     """
     per_name = (
-        log.select("prediction", F.explode(distinct_trigger_names(parse_triggers("triggers"))).alias("trigger"))
+        log.select("prediction", F.explode(distinct_trigger_names(log_triggers(log))).alias("trigger"))
         .groupBy("trigger")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(_flare()).alias("f"))
     )
@@ -151,7 +151,7 @@ def trigger_relative_risk(log: DataFrame) -> DataFrame:
 def combination_names(log: DataFrame) -> DataFrame:
     """Rows with two or more distinct stored trigger names, with ``names``
     sorted in byte order."""
-    named = log.withColumn("names", F.array_sort(distinct_trigger_names(parse_triggers("triggers"))))
+    named = log.withColumn("names", F.array_sort(distinct_trigger_names(log_triggers(log))))
     return named.filter(F.size("names") >= 2)
 
 
@@ -217,7 +217,7 @@ def daily_counts(log: DataFrame) -> DataFrame:
 def daily_trigger_counts(log: DataFrame) -> DataFrame:
     """Per (UTC date, stored trigger name): elements, high ones, flares."""
     return (
-        log.select(utc_date("ts").alias("date"), "prediction", F.explode(parse_triggers("triggers")).alias("e"))
+        log.select(utc_date("ts").alias("date"), "prediction", F.explode(log_triggers(log)).alias("e"))
         .groupBy("date", F.col("e.trigger").alias("trigger"))
         .agg(
             F.count(F.lit(1)).alias("count"),

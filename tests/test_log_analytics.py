@@ -135,3 +135,24 @@ def test_user_insights_is_the_three_user_views(spark, sf001):
         assert (d.total_predictions, d.flare_count) == (summary[user].total_predictions, summary[user].flare_count)
         assert [tuple(t) for t in d.top_triggers] == sorted(top.get(user, []))
         assert [(p.position, p.id) for p in d.recent_predictions] == sorted(recent[user])
+
+
+def test_typed_log_gives_the_same_answers(spark, odd):
+    from flarewatch.functions.rules import load_rules
+    from flarewatch.operators import users as us
+    from flarewatch.plans.log_storage import parse_prediction_log
+    from flarewatch.plans.log_analytics import trailing
+
+    text = trailing(spark.read.parquet(f"{odd}/prediction_log.parquet"))
+    typed = trailing(parse_prediction_log(spark, odd))
+    rules = load_rules(spark.read.parquet(f"{odd}/trigger_rules.parquet"), "names_7")
+
+    def same(a, b):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+    same(la.trigger_frequency(text), la.trigger_frequency(typed))
+    same(la.trigger_relative_risk(text), la.trigger_relative_risk(typed))
+    same(la.combination_keys(text), la.combination_keys(typed))
+    same(la.daily_trigger_counts(text), la.daily_trigger_counts(typed))
+    same(us.user_top_triggers(text, rules), us.user_top_triggers(typed, rules))
+    same(us.recent_predictions(text, rules), us.recent_predictions(typed, rules))
