@@ -13,18 +13,21 @@ from flarewatch.functions.validation import MODEL_FEATURES
 BASE_COLUMNS = ["id", "ts", "user_id", "prediction", "probability", "confidence", "risk_level"]
 
 
-def parse_log(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def parse_log(log: DataFrame, features: Sequence[str] = MODEL_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed triggers (NULL when the text is not a JSON array), an object
     check on the features text, and each feature as DOUBLE by exact key
-    (NULL when absent, JSON null, or the document is broken)."""
+    (NULL when absent, JSON null, or the document is broken).  ``keep``
+    names extra columns passed through unchanged."""
     fx = parse_features("features", features)
     ok = is_json_object("features")
     return log.select(
         *BASE_COLUMNS,
+        *keep,
         parse_triggers("triggers").alias("triggers"),
         ok.alias("features_ok"),
         fx.alias("_fx"),
     ).select(
         *BASE_COLUMNS, "triggers", "features_ok",
         *[F.when(F.col("features_ok"), F.col(f"_fx.{f}")).alias(f) for f in features],
+        *keep,
     )
