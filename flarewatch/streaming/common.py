@@ -3,6 +3,7 @@ and running a query until the available input is consumed."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +30,36 @@ def parquet_stream(spark: SparkSession, source: str, schema: StructType, max_fil
     )
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    fs, p = filesystem(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(p))
+def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    """The first committed attempt folder of one batch, if any."""
+    fs, p = filesystem(spark, batch_dir)
+    if not fs.exists(p):
+        return None
+    attempts = sorted(
+        st.getPath().toString() for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("attempt=")
+    )
+    for a in attempts:
+        afs, ap = filesystem(spark, f"{a}/_SUCCESS")
+        if afs.exists(ap):
+            return a
+    return None
 
 
 def write_batch_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's output unless that batch was already committed.
 
     A replayed batch carries the same input (the checkpoint's offset log), so
-    a committed folder is kept; an uncommitted leftover of this batch's
-    earlier attempt is replaced.
+    a committed attempt is kept.  Each write goes to a fresh attempt folder;
+    an attempt cut short by a failure has no ``_SUCCESS`` and is never read,
+    so nothing has to be deleted.
     """
-    if committed(df.sparkSession, path):
+    if _committed_attempt(df.sparkSession, path) is not None:
         return
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -63,10 +76,17 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """All committed batch outputs under ``path`` (the batch column dropped)."""
+    """The committed attempt of every batch folder under ``path``."""
     fs, p = filesystem(spark, path)
-    if not fs.exists(p):
+    batches = []
+    if fs.exists(p):
+        batches = sorted(
+            st.getPath().toString() for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith("batch=")
+        )
+    chosen = [a for a in (_committed_attempt(spark, b) for b in batches) if a is not None]
+    if not chosen:
         if schema is None:
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"no committed batches under {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.parquet(*chosen)

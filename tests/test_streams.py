@@ -107,3 +107,18 @@ def test_parse_log_flags_broken_documents(spark):
 
 def test_user_stream_equals_batch(spark, odd):
     assert_same(streams.stream_user_summary(spark, odd), odd, reference_sql("stream_user_summary"))
+
+
+def test_uncommitted_attempt_is_ignored_and_kept(spark):
+    from flarewatch.streaming.common import read_batches, write_batch_once
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    # a made-up leftover of a failed attempt: data files but no _SUCCESS marker
+    leftover = os.path.join(base, "batch=0", "attempt=0")
+    df.write.parquet(leftover)
+    os.remove(os.path.join(leftover, "_SUCCESS"))
+    write_batch_once(df.filter("x = 1"), os.path.join(base, "batch=0"))
+    write_batch_once(df, os.path.join(base, "batch=0"))  # already committed: skipped
+    assert [r.x for r in read_batches(spark, base).collect()] == [1]
+    assert os.path.exists(leftover)
