@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flarewatch.functions.time import utc_date
+from flarewatch.sources.tables import path_exists
 
 LOG_COLUMNS = ["id", "ts", "user_id", "prediction", "probability", "confidence", "risk_level", "triggers", "features"]
 
@@ -41,5 +42,15 @@ def by_date(rows: DataFrame, key: str = "id") -> DataFrame:
 
 
 def append_log(rows: DataFrame, path: str) -> None:
-    """Append to the log, one folder per UTC date (partition pruning on ``date``)."""
-    by_date(rows).write.mode("append").partitionBy("date").parquet(path)
+    """Append to the log, one folder per UTC date (partition pruning on ``date``).
+
+    Rows whose id is already logged are left out, so re-running a scoring
+    job does not log a request twice.  The anti join also matches on the
+    date, so only the date folders being written are read.
+    """
+    spark = rows.sparkSession
+    dated = rows.withColumn("date", utc_date("ts"))
+    if path_exists(spark, path):
+        logged = spark.read.parquet(path).select("id", "date")
+        dated = dated.join(logged, ["id", "date"], "left_anti")
+    dated.repartitionByRange("date", "id").write.mode("append").partitionBy("date").parquet(path)
