@@ -21,8 +21,18 @@ from flarewatch.sources.tables import read_table
 NAME_RULES = "names_7"
 
 
-def log_window(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
-    return trailing(read_table(spark, data_dir, "prediction_log"), as_of, days)
+def read_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """The prediction log: ``log_path`` when given (for example the typed,
+    date-partitioned log written by ``parse_prediction_log``), else the
+    ``prediction_log`` table of ``data_dir``."""
+    if log_path is not None:
+        return spark.read.parquet(log_path)
+    return read_table(spark, data_dir, "prediction_log")
+
+
+def log_window(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+               log_path: str | None = None) -> DataFrame:
+    return trailing(read_log(spark, data_dir, log_path), as_of, days)
 
 
 def trailing(log: DataFrame, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -38,71 +48,78 @@ def _rules(spark: SparkSession, data_dir: str, rule_set: str = NAME_RULES):
     return load_rules(read_table(spark, data_dir, "trigger_rules"), rule_set)
 
 
-def analytics_overview(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def analytics_overview(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                       log_path: str | None = None) -> DataFrame:
     """Count, flare rate, high-risk count and mean confidence in the window."""
-    return la.overview(log_window(spark, data_dir, as_of, days), days)
+    return la.overview(log_window(spark, data_dir, as_of, days, log_path), days)
 
 
-def analytics_triggers(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def analytics_triggers(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                       log_path: str | None = None) -> DataFrame:
     """Frequency, severity split and flare correlation per stored trigger."""
-    return la.trigger_frequency(log_window(spark, data_dir, as_of, days)).orderBy(
+    return la.trigger_frequency(log_window(spark, data_dir, as_of, days, log_path)).orderBy(
         F.desc("count"), F.asc("trigger")
     )
 
 
 def analytics_combinations(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
-                           k: int = 10) -> DataFrame:
+                           k: int = 10, log_path: str | None = None) -> DataFrame:
     """The ``k`` most frequent combinations of two or more stored triggers."""
-    return la.top_combinations(log_window(spark, data_dir, as_of, days), k)
+    return la.top_combinations(log_window(spark, data_dir, as_of, days, log_path), k)
 
 
-def trigger_statistics(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def trigger_statistics(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                       log_path: str | None = None) -> DataFrame:
     """Per-trigger counts, share, severity split and mean impact, with defaults."""
-    return la.trigger_statistics(log_window(spark, data_dir, as_of, days))
+    return la.trigger_statistics(log_window(spark, data_dir, as_of, days, log_path))
 
 
-def trigger_relative_risk(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def trigger_relative_risk(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                          log_path: str | None = None) -> DataFrame:
     """Relative flare risk with and without each stored trigger."""
-    return la.trigger_relative_risk(log_window(spark, data_dir, as_of, days))
+    return la.trigger_relative_risk(log_window(spark, data_dir, as_of, days, log_path))
 
 
 def combination_stats(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
-                      k: int = 10) -> DataFrame:
+                      k: int = 10, log_path: str | None = None) -> DataFrame:
     """Top combinations with frequency, flare rate, mean probability and the distinct count."""
-    return la.combination_stats(log_window(spark, data_dir, as_of, days), k)
+    return la.combination_stats(log_window(spark, data_dir, as_of, days, log_path), k)
 
 
-def combination_keys(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def combination_keys(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                     log_path: str | None = None) -> DataFrame:
     """Canonical combination key of each windowed prediction with two or more triggers."""
-    return la.combination_keys(log_window(spark, data_dir, as_of, days))
+    return la.combination_keys(log_window(spark, data_dir, as_of, days, log_path))
 
 
 def top_trigger_correlation(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
-                            k: int = 5) -> DataFrame:
+                            k: int = 5, log_path: str | None = None) -> DataFrame:
     """Feature-derived triggers (seven-rule set) with the highest flare share."""
-    return us.top_trigger_correlation(log_window(spark, data_dir, as_of, days), _rules(spark, data_dir), k)
+    return us.top_trigger_correlation(log_window(spark, data_dir, as_of, days, log_path), _rules(spark, data_dir), k)
 
 
-def user_summary(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def user_summary(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                 log_path: str | None = None) -> DataFrame:
     """Per-user totals and flare rate in the window."""
-    return us.user_summary(log_window(spark, data_dir, as_of, days))
+    return us.user_summary(log_window(spark, data_dir, as_of, days, log_path))
 
 
 def user_top_triggers(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
-                      k: int = 5) -> DataFrame:
+                      k: int = 5, log_path: str | None = None) -> DataFrame:
     """Per user, the feature-derived triggers most associated with flares."""
-    return us.user_top_triggers(log_window(spark, data_dir, as_of, days), _rules(spark, data_dir), k)
+    return us.user_top_triggers(log_window(spark, data_dir, as_of, days, log_path), _rules(spark, data_dir), k)
 
 
 def user_recent_predictions(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
-                            k: int = 15) -> DataFrame:
+                            k: int = 15, log_path: str | None = None) -> DataFrame:
     """Each user's latest predictions with pain score and feature-derived triggers."""
-    return us.recent_predictions(log_window(spark, data_dir, as_of, days), _rules(spark, data_dir), k)
+    return us.recent_predictions(log_window(spark, data_dir, as_of, days, log_path), _rules(spark, data_dir), k)
 
 
-def user_insights(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
+def user_insights(spark: SparkSession, data_dir: str, as_of=None, days: int = DEFAULT_DAYS,
+                  log_path: str | None = None) -> DataFrame:
     """Per-user insight document: totals, flare rate, top triggers, recent predictions."""
-    return us.user_insights(log_window(spark, data_dir, as_of, days), _rules(spark, data_dir))
+    return us.user_insights(log_window(spark, data_dir, as_of, days, log_path), _rules(spark, data_dir))
 
 
 def user_log_scan(spark: SparkSession, data_dir: str, user: str | None = None, as_of=None,
@@ -136,14 +153,14 @@ def trigger_names_9(spark: SparkSession, data_dir: str) -> DataFrame:
     return trigger_names(spark, data_dir, "names_9")
 
 
-def daily_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_counts(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Daily prediction counts by exact risk level over the whole log."""
-    return la.daily_counts(read_table(spark, data_dir, "prediction_log"))
+    return la.daily_counts(read_log(spark, data_dir, log_path).drop("date"))
 
 
-def daily_trigger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trigger_rollup(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Daily counts of each stored trigger, high-severity elements and flares."""
-    return la.daily_trigger_counts(read_table(spark, data_dir, "prediction_log"))
+    return la.daily_trigger_counts(read_log(spark, data_dir, log_path).drop("date"))
 
 
 def recompute_confidence_risk(spark: SparkSession, data_dir: str) -> DataFrame:

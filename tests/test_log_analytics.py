@@ -156,3 +156,15 @@ def test_typed_log_gives_the_same_answers(spark, odd):
     same(la.daily_trigger_counts(text), la.daily_trigger_counts(typed))
     same(us.user_top_triggers(text, rules), us.user_top_triggers(typed, rules))
     same(us.recent_predictions(text, rules), us.recent_predictions(typed, rules))
+
+
+@pytest.mark.parametrize("name", ["analytics_triggers", "trigger_relative_risk", "user_top_triggers",
+                                  "daily_summary_counts", "daily_trigger_rollup"])
+def test_jobs_over_the_typed_log_match_sql(spark, odd, name):
+    from flarewatch.plans.log_storage import parse_prediction_log
+    from flarewatch.sources.tables import new_run_dir
+
+    run = new_run_dir(spark, "typed_log_test")
+    parse_prediction_log(spark, odd, run_dir=run)
+    got = getattr(jobs, name)(spark, odd, log_path=f"{run}/typed")
+    assert_same(got, odd, reference_sql(name))
