@@ -75,3 +75,31 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows
     assert_same(spark.createDataFrame(rows, df.schema), sf001, reference_sql(name))
+
+
+def _sweep_jobs():
+    from flarewatch.plans import evaluation as ev
+    from flarewatch.plans import log_analytics as la
+    from flarewatch.plans import observations as ob
+    from flarewatch.plans import training_data as td
+    from flarewatch.plans import training_history as th
+
+    return [la.analytics_overview, la.analytics_triggers, la.analytics_combinations, la.trigger_statistics,
+            la.trigger_relative_risk, la.combination_stats, la.combination_keys, la.top_trigger_correlation,
+            la.user_summary, la.user_top_triggers, la.user_recent_predictions, la.user_insights, la.user_log_scan,
+            la.log_window_scan, la.trigger_names_7, la.trigger_names_9, la.daily_summary_counts,
+            la.daily_trigger_rollup, la.recompute_confidence_risk, ob.dedupe_observations, ob.observation_rejects,
+            ob.reject_reason_counts, ob.compute_triggers, td.class_balance, td.column_profile,
+            td.approx_column_profile, td.check_training_columns, td.impute_training_medians,
+            td.approx_impute_medians, td.stratified_split, td.standardise_features, td.rule_score,
+            td.bmi_band_lookup, ev.confusion_metrics, ev.class_report, ev.roc_auc, ev.model_comparison,
+            th.latest_model_run, th.quality_gate, th.retrain_check, th.training_history_union,
+            th.feature_importance_report, th.importance_ranking, th.category_importance_totals,
+            th.model_info_report]
+
+
+def test_no_job_plans_a_cartesian_product_or_python(spark, sf0001):
+    for job in _sweep_jobs():
+        p = plan_text(job(spark, sf0001))
+        assert "CartesianProduct" not in p, job.__name__
+        assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, job.__name__
