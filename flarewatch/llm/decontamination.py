@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 _WORD = b"0123456789abcdefghijklmnopqrstuvwxyz"
 # Lower-cases A-Z and turns every other ASCII character outside words into a space, byte for byte.
-_NORMAL = bytes(b if b >= 128 or b in _WORD else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+NORMAL = bytes(b if b >= 128 or b in _WORD else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 FINDINGS = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -27,7 +27,7 @@ FINDINGS = T.StructType([
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split()
+    return (text or "").encode("utf-8", "surrogatepass").translate(NORMAL).split()
 
 
 def windows(words: list[bytes], window: int) -> Iterator[bytes]:
@@ -58,7 +58,7 @@ def scan(automaton, text: str | None) -> tuple[int, list[tuple[int, int]], set[s
     """Number of words, merged runs ``[first, end)`` of hit words, items found, normalised text."""
     import numpy as np
 
-    normal = (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL)
+    normal = (text or "").encode("utf-8", "surrogatepass").translate(NORMAL)
     words = normal.split()
     if not words or not len(automaton):
         return len(words), [], set(), normal
@@ -79,7 +79,7 @@ def scan(automaton, text: str | None) -> tuple[int, list[tuple[int, int]], set[s
     return len(words), runs, items, normal
 
 
-def _character_spans(normal: bytes, runs: list[tuple[int, int]]) -> list[list[int]]:
+def character_spans(normal: bytes, runs: list[tuple[int, int]]) -> list[list[int]]:
     """Offsets of the runs in the original text: first character, and one past the last."""
     import numpy as np
 
@@ -139,7 +139,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                         ids = ids | set(old["item_ids"])
                     findings.append({
                         "n_words": n_words, "hit_words": [x for run in runs for x in run],
-                        "hit_spans": _character_spans(normal, runs) if runs else [], "item_ids": sorted(ids)})
+                        "hit_spans": character_spans(normal, runs) if runs else [], "item_ids": sorted(ids)})
                 columns = batch.columns if first else batch.columns[:-1]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(findings, kind)], names=found.names)
         return run

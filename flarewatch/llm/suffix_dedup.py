@@ -254,20 +254,22 @@ def smallest_documents(runs, docs, length: int):
     return found
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 8_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 8_000_000,
+                             as_text: bool = False) -> DataFrame:
     """Add what is left of each text without the bytes that a smaller document repeats.
 
     A byte goes if a ``length``-byte string (UTF-8) covering it also starts in
     a document with a smaller ``doc_id``; strings are judged on the input.  All
     columns are kept, and these added (replacing any of the same name):
-    ``kept_bytes`` (may start or end inside a character), ``n_bytes``,
-    ``n_removed`` and ``n_spans``.  Null texts count as empty.  Rows with equal
+    ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans``.  A removed run may
+    end inside a character; with ``as_text``, ``kept_text`` takes the place of
+    ``kept_bytes`` and lacks such characters.  Null texts count as empty.  Rows with equal
     ids are one document to each other.  Rows without an id lose nothing and
     make nobody lose anything.  ``length`` must be from 25 to 250.
     """
     if not GRAM < length <= 250:
         raise ValueError(f"length must be from {GRAM + 1} to 250")
-    added = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
+    added = ["kept_text" if as_text else "kept_bytes", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*added)
     names = docs.columns
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -390,11 +392,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int
             removed.append(end - start - len(kept[-1]))
             spans.append(int((~mask[:1]).sum() + (mask[:-1] & ~mask[1:]).sum()))
         rows = table["row"].combine_chunks()
-        values = [*rows.flatten(), pa.array(kept, pa.binary()), pa.array(np.diff(texts.starts)),
+        left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+        values = [*rows.flatten(), left, pa.array(np.diff(texts.starts)),
                   pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
         return pa.table(values, schema=out_type)
 
-    out = T.StructType([*docs.schema.fields, T.StructField("kept_bytes", T.BinaryType()),
+    out = T.StructType([*docs.schema.fields, T.StructField(added[0], T.StringType() if as_text else T.BinaryType()),
                         *(T.StructField(name, T.LongType()) for name in added[1:])])
     from pyspark.sql.pandas.types import to_arrow_schema
 
