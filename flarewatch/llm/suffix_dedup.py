@@ -82,7 +82,11 @@ class Texts:
             found.append((place[first] + at, first + at, end - 1 + at, mixed[place[first]]))
         empty = np.zeros(0, np.int64)
         columns = [np.concatenate(c) for c in zip(*found)] if found else [empty, empty, empty, empty.astype(np.uint64)]
-        self.anchor, self.first, self.last, mixed = columns
+        anchor, first, last, mixed = columns
+        # A group cut by a chunk's end is one again, so groups do not depend on the order of the texts.
+        head = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (first[1:] != last[:-1] + 1)))[:len(anchor)]
+        self.anchor, self.first, mixed = anchor[head], first[head], mixed[head]
+        self.last = last[np.concatenate((head[1:], [True]))[:len(last)]]
         self.key = ((mixed >> np.uint64(32)) % np.uint64(self.buckets) << np.uint64(32)) | (mixed & np.uint64(0xFFFFFFFF))
         self.owner = np.searchsorted(self.starts, self.first, "right") - 1
 
