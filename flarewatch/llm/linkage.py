@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     smaller neighbours, until nothing changes; the number of rounds grows with
     the logarithm of the longest chain.  Links live in tables throughout.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -34,17 +34,21 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def in_parts(rows: DataFrame, group: str, node: str, most: int) -> DataFrame:
+def in_parts(rows: DataFrame, group: str, node: str, most: int, size: str | None = None) -> DataFrame:
     """Deal each group into parts that hold every pair of its rows at least once.
 
     Adds ``part`` (a long that names the part) and ``side``.  A group of up to
     ``most`` rows is one part with one side.  A larger one is split into sides
     of about ``most`` rows, and there is a part for each side and for each pair
-    of sides, so no task ever holds more than two sides.
+    of sides, so no task ever holds more than two sides.  ``size`` names a
+    column with the number of rows of the group; without one they are counted.
     """
-    large = rows.groupBy(group).count().filter(F.col("count") > most).select(
-        group, F.ceil(F.col("count") / most).cast("int").alias("sides"))
-    dealt = rows.join(large, group, "left").withColumn("sides", F.coalesce("sides", F.lit(1)))
+    if size:
+        dealt = rows.withColumn("sides", F.ceil(F.col(size) / most).cast("int"))
+    else:
+        large = rows.groupBy(group).count().filter(F.col("count") > most).select(
+            group, F.ceil(F.col("count") / most).cast("int").alias("sides"))
+        dealt = rows.join(large, group, "left").withColumn("sides", F.coalesce("sides", F.lit(1)))
     dealt = dealt.withColumn("side", F.pmod(F.xxhash64(node), F.col("sides")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, sides - 1)")))
     part = F.xxhash64(group, F.least("side", "other"), F.greatest("side", "other"))

@@ -25,8 +25,8 @@ from flarewatch.llm.decontamination import words_of
 from flarewatch.llm.linkage import components, in_parts, map_parts, spanning_links
 from flarewatch.sources.tables import new_run_dir
 
-BANDS, BAND_VALUES = 42, 6
-ROUND = 28  # MinHash values compared at a time
+BANDS, BAND_VALUES = 36, 6
+ROUND = 27  # MinHash values compared at a time
 
 
 def fewest_matches(threshold: float, tolerance: float, compared: int) -> int:
@@ -199,10 +199,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tol
 
     nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
     keys = signed.filter("node IS NOT NULL").select("node", F.explode("bands").alias("band")).distinct()
-    shared = keys.groupBy("band").count().filter("count > 1").select("band")
+    # Nodes that are alike share many bands, mostly with the same nodes; one band of each such set is enough.
+    shared = keys.groupBy("band").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("set"))
+    shared = shared.filter("size > 1").groupBy("size", "set").agg(F.min("band").alias("band"))
     values = signed.filter("node IS NOT NULL").select("node", "values").dropDuplicates(["node"])
-    proposed = in_parts(keys.join(shared, "band").join(values, "node"), "band", "node", 50_000)
-    likely = map_parts(proposed.select("part", "node", "values"), _likely_links(threshold, tolerance), "a long, b long")
+    proposed = in_parts(keys.join(shared, "band"), "band", "node", 50_000, "size").select("part", "node").join(values, "node")
+    likely = map_parts(proposed, _likely_links(threshold, tolerance), "a long, b long")
     groups = components(likely)
 
     # One text for each node that may have links.
