@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from flarewatch.llm.tokens import WordTokenizer, tokenizer_file
+from flarewatch.llm.tokens import shared_tokenizer, tokenizer_file
 
 MOST_PIECES = 256
 _PARTITION_SHIFT = 33
@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1, slack
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(schema)
-        tokenizer = WordTokenizer(tokenizer_file(tokenizer_path))
+        tokenizer = shared_tokenizer(tokenizer_file(tokenizer_path))
         packer = HarmonicPacker(capacity, slack)
         number = TaskContext.get().partitionId() << _PARTITION_SHIFT
         rows: list[list] = [[] for _ in arrow]

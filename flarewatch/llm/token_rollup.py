@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flarewatch.llm.tokens import WORD_BPE, WordTokenizer, tokenizer_file
+from flarewatch.llm.tokens import WORD_BPE, shared_tokenizer, tokenizer_file
 from flarewatch.sources.tables import filesystem, path_exists
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -32,7 +32,7 @@ def document_tokens(docs: DataFrame, tokenizer_path: str | None = None, version:
     def count(batches):
         import pyarrow as pa
 
-        tokenizer = WordTokenizer(tokenizer_file(tokenizer_path))
+        tokenizer = shared_tokenizer(tokenizer_file(tokenizer_path))
         for batch in batches:
             counts = [len(tokenizer.encode(text.as_py())) // 4 for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())],

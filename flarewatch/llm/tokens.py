@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 WORD_BPE = "word_bpe_49k.json"
 
 # Python's str.split() also splits at these control characters, tokenizers do not.
 _SPLIT_ONLY_BY_PYTHON = re.compile("[\x1c-\x1f]")
-_LONGEST_CACHED_WORD = 64
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -23,28 +23,28 @@ class WordTokenizer(dict):
     Such a tokenizer gives a text the ids of its words, one after another, so
     each word is encoded once per worker and looked up afterwards.  Texts that
     may hold the tokenizer's own added tokens are encoded whole.  The cache is
-    emptied when it reaches ``cache_words``.
+    emptied when it reaches ``cache_words`` words or ``cache_chars`` characters.
     """
 
-    def __init__(self, path: str, cache_words: int = 1_000_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000, cache_chars: int = 30_000_000):
         super().__init__()
         import numpy as np
         from tokenizers import Tokenizer
 
         self._np = np
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache_words = cache_words
+        self._cache_words, self._cache_chars, self._chars = cache_words, cache_chars, 0
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_starts = {str(token)[:2] for token in (t.content for t in added)}
 
     def _ids(self, text: str) -> bytes:
         return self._np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    def _learn(self, words: set[str]) -> None:
+        new = list(words.difference(self))
+        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = self._np.array(found.ids, "<u4").tobytes()
+            self._chars += len(word)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as consecutive little-endian unsigned 32-bit integers; none for null."""
@@ -52,6 +52,15 @@ class WordTokenizer(dict):
             return b""
         if any(start in text for start in self._added_starts) or _SPLIT_ONLY_BY_PYTHON.search(text):
             return self._ids(text)
-        if len(self) >= self._cache_words:
+        if len(self) >= self._cache_words or self._chars >= self._cache_chars:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+            self._chars = 0
+        words = text.split()
+        self._learn(set(words))
+        return b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer; its words stay known from task to task."""
+    return WordTokenizer(path)
