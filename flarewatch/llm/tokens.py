@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 WORD_BPE = "word_bpe_49k.json"
 
-# Python's str.split() also splits at these control characters, tokenizers do not.
-_SPLIT_ONLY_BY_PYTHON = re.compile("[\x1c-\x1f]")
+# A comma or full stop that ends a word is a token sequence of its own.
+_WORD_END = re.compile(rb"(?<=[a-z])([,.])(?=\s|$)")
+_TOGETHER = 1 << 20  # characters of text whose new words are encoded in one call
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -17,47 +19,62 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
 
 
-class WordTokenizer(dict):
-    """Encodes texts with a tokenizer that never joins words across white space.
+class WordTokenizer:
+    """Encodes texts with a lower-casing tokenizer that never joins words across white space.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
     each word is encoded once per worker and looked up afterwards.  Texts that
     may hold the tokenizer's own added tokens are encoded whole.  The cache is
-    emptied when it reaches ``cache_words`` words or ``cache_chars`` characters.
+    emptied when it reaches ``cache_words`` words or ``cache_bytes`` bytes of them.
     """
 
-    def __init__(self, path: str, cache_words: int = 1_000_000, cache_chars: int = 30_000_000):
-        super().__init__()
-        import numpy as np
+    def __init__(self, path: str, cache_words: int = 1_000_000, cache_bytes: int = 30_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a worker for each core
         from tokenizers import Tokenizer
 
-        self._np = np
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache_words, self._cache_chars, self._chars = cache_words, cache_chars, 0
+        self._known: dict[bytes, bytes] = {}
+        self._limits, self._bytes = (cache_words, cache_bytes), 0
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added_starts = {str(token)[:2] for token in (t.content for t in added)}
-
-    def _ids(self, text: str) -> bytes:
-        return self._np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = self._np.array(found.ids, "<u4").tobytes()
-            self._chars += len(word)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as consecutive little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if any(start in text for start in self._added_starts) or _SPLIT_ONLY_BY_PYTHON.search(text):
-            return self._ids(text)
-        if len(self) >= self._cache_words or self._chars >= self._cache_chars:
-            self.clear()
-            self._chars = 0
-        words = text.split()
-        self._learn(set(words))
-        return b"".join(map(self.__getitem__, words))
+        self._added_starts = {token.content[:2] for token in added}
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in ids])
+
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        return _WORD_END.sub(rb" \1", text.encode("utf-8", "replace").lower()).split()
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self._known) >= self._limits[0] or self._bytes >= self._limits[1]:
+            self._known.clear()
+            self._bytes = 0
+        new = list(words.difference(self._known))
+        self._bytes += sum(map(len, new))
+        found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self._known.update(zip(new, (self._packed(encoding.ids) for encoding in found)))
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [any(start in text for start in self._added_starts) for text in texts]
+        self._learn(set().union(*(self._words(text) for text, special in zip(texts, whole) if not special)))
+        for text, special in zip(texts, whole):
+            if special:
+                yield self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            else:
+                yield b"".join(map(self._known.__getitem__, self._words(text)))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit integers; none for null."""
+        waiting: list[str] = []
+        size = 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= _TOGETHER:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
 
 
 @lru_cache(maxsize=1)
