@@ -151,7 +151,7 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.93, trees: int
             close = vectors[at:at + 512] @ vectors.T >= threshold
             rows = np.arange(len(close))
             close[rows, at + rows] = False
-            if side.min() != side.max():
+            if side[0] >= 0:  # pairs of one side are counted elsewhere
                 close &= side[at:at + 512, None] != side
             links[at:at + 512] = close @ copies
         return node, links

@@ -128,9 +128,9 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
-def label(text: str, linked: int, furniture: bool, article: bool, has_article: bool) -> int:
-    """First pass: the label of one block by itself."""
-    if furniture or linked > 0.5 * len(text):
+def label(text: str, linked: int, article: bool, has_article: bool) -> int:
+    """First pass: the label of one block outside page furniture by itself."""
+    if linked > 0.5 * len(text):
         return BAD
     if has_article:
         return GOOD if article else BAD
@@ -146,8 +146,8 @@ def _stop_share(words: list[str]) -> float:
 
 def main_text(html: str | None) -> str:
     """The kept blocks, joined by a space; empty for null, empty and text-free pages."""
-    page = blocks(html or "")
-    has_article = any(article and not furniture for _, _, furniture, article in page)
+    page = [(text, linked, article) for text, linked, furniture, article in blocks(html or "") if not furniture]
+    has_article = any(article for _, _, article in page)
     first = [label(*block, has_article) for block in page]
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []

@@ -37,8 +37,8 @@ def components(links: DataFrame) -> DataFrame:
 def in_parts(rows: DataFrame, group: str, node: str, most: int, size: str | None = None) -> DataFrame:
     """Deal each group into parts that hold every pair of its rows at least once.
 
-    Adds ``part`` (a long that names the part) and ``side``.  A group of up to
-    ``most`` rows is one part with one side.  A larger one is split into sides
+    Adds ``part`` (a long that names the part) and ``side``, which is -1 in parts
+    that hold one side only.  A group of up to ``most`` rows is one part.  A larger one is split into sides
     of about ``most`` rows, and there is a part for each side and for each pair
     of sides, so no task ever holds more than two sides.  ``size`` names a
     column with the number of rows of the group; without one they are counted.
@@ -52,7 +52,8 @@ def in_parts(rows: DataFrame, group: str, node: str, most: int, size: str | None
     dealt = dealt.withColumn("side", F.pmod(F.xxhash64(node), F.col("sides")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, sides - 1)")))
     part = F.xxhash64(group, F.least("side", "other"), F.greatest("side", "other"))
-    return dealt.withColumn("part", part).drop("other", "sides")
+    side = F.when(F.col("side") == F.col("other"), -1).otherwise(F.col("side"))
+    return dealt.withColumn("part", part).withColumn("side", side).drop("other", "sides")
 
 
 def map_parts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:

@@ -163,7 +163,7 @@ def _exact_links(threshold: float, words: int):
         # common / (a + b - common) >= threshold
         close = common.astype(np.float64) * (1 + threshold) >= threshold * (sizes[:, None] + sizes) - 1e-6
         np.fill_diagonal(close, False)
-        if side.min() != side.max():
+        if side[0] >= 0:  # pairs of one side are counted elsewhere
             close &= side[:, None] != side
         links = close @ copies
 
