@@ -20,8 +20,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: relative rank error 1/accuracy (1e-4, well inside 1e-2).
 APPROX_ACCURACY = 10_000
 
-MAX_BANDS = 1000
-
 
 def require_columns(df: DataFrame, required: Sequence[str]) -> None:
     """Fail with the list of absent columns (schema only, no job)."""
@@ -151,13 +149,13 @@ def stratified_test_flags(df: DataFrame, label: str, key: Sequence[str], test_sh
                           seed: int = 42) -> DataFrame:
     """Add ``is_test``: exactly ceil(share * n) test rows, floor or ceil per class.
 
-    Rows are ordered within their class by a seeded hash of ``key`` and the
-    first k_c of each class go to test.  Class quotas use largest remainders,
+    Rows are ordered within their class by a seeded hash of the first of ``key``
+    and then by ``key``, and the first k_c of each class go to test.  Class quotas use largest remainders,
     computed on the per-class count table (one row per label value).
     """
     frac = Fraction(test_share).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in key]))
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key[0])))
     pos = with_positions(hashed, [label, "_h", *key], "_pos")
 
     classes = pos.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"), F.min("_pos").alias("_start"))
@@ -248,22 +246,14 @@ def rule_score(df: DataFrame) -> DataFrame:
 def band_lookup(df: DataFrame, bands: DataFrame, fallback_mean: float = 27.0) -> DataFrame:
     """Expected BMI by sex and inclusive age band, smallest band id first.
 
-    Bands are a small reference table: collected (with a size guard) and
-    compiled into one CASE expression, so the lookup is a narrow projection
-    with no join and no shuffle.
+    The bands become one row for each sex and age that they hold, which is
+    joined by both; a band whose ages are the wrong way round holds none.
     """
-    rows = bands.orderBy("band_id").limit(MAX_BANDS + 1).collect()
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"more than {MAX_BANDS} bands")
-    hit = None
-    for b in rows:
-        cond = (F.col("sex") == b["sex"]) & (F.col("age") >= b["age_min"]) & (F.col("age") <= b["age_max"])
-        val = F.struct(F.lit(b["band_id"]).cast("bigint").alias("band_id"),
-                       F.lit(float(b["bmi_mean"])).alias("mean"), F.lit(float(b["bmi_sd"])).alias("sd"))
-        hit = F.when(cond, val) if hit is None else hit.when(cond, val)
-    if hit is None:
-        hit = F.lit(None).cast("struct<band_id:bigint,mean:double,sd:double>")
-    return df.withColumn("_b", hit).select(
+    ages = bands.filter("age_min <= age_max").withColumn("age", F.explode(F.sequence("age_min", "age_max")))
+    first = ages.groupBy("sex", "age").agg(F.min(F.struct(
+        F.col("band_id").cast("bigint").alias("band_id"), F.col("bmi_mean").cast("double").alias("mean"),
+        F.col("bmi_sd").cast("double").alias("sd"))).alias("_b"))
+    return df.join(first, ["sex", "age"], "left").select(
         "row_id", "age", "sex",
         F.col("_b.band_id").alias("band_id"),
         F.coalesce(F.col("_b.mean"), F.lit(fallback_mean)).alias("expected_bmi"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flarewatch.functions.rules import load_rules
-from flarewatch.sources.tables import new_run_dir, output_dir, read_table, table_path
+from flarewatch.sources.models import load
+from flarewatch.sources.tables import new_run_dir, output_dir, path_exists, read_table, table_path
 from flarewatch.streaming import log_rollups, observations
 
 
@@ -32,10 +33,12 @@ def stream_validate_observations(spark: SparkSession, data_dir: str, run_dir: st
 def stream_score_observations(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Scored requests from the observation stream with the saved model fixed
     for the run; quarantine and log outputs written per batch."""
-    from flarewatch.plans.training import load_or_train
+    from flarewatch.plans.training import model_path
 
     run = run_dir or new_run_dir(spark, "stream_score")
-    model = load_or_train(spark, data_dir)
+    if not path_exists(spark, f"{run}/model/_SUCCESS"):  # a restart goes on with the model it began with
+        spark.createDataFrame([(model_path(spark, data_dir),)], "value string").write.mode("append").text(f"{run}/model")
+    model = load(spark.read.text(f"{run}/model").first()[0])
     rules = load_rules(read_table(spark, data_dir, "trigger_rules"), "primary")
     return observations.score_stream(
         spark, table_path(data_dir, "observations"), _schema(spark, data_dir, "observations"), model, rules,

@@ -45,12 +45,13 @@ def append_log(rows: DataFrame, path: str) -> None:
     """Append to the log, one folder per UTC date (partition pruning on ``date``).
 
     Rows whose id is already logged are left out, so re-running a scoring
-    job does not log a request twice.  The anti join also matches on the
-    date, so only the date folders being written are read.
+    job does not log a request twice.  Copies of a request have the same date,
+    so only the logged dates from the first to the last of ``rows`` are read.
     """
     spark = rows.sparkSession
     dated = rows.withColumn("date", utc_date("ts"))
     if path_exists(spark, path):
-        logged = spark.read.parquet(path).select("id", "date")
+        first, last = dated.agg(F.min("date"), F.max("date")).first()
+        logged = spark.read.parquet(path).select("id", "date").filter(F.col("date").between(F.lit(first), F.lit(last)))
         dated = dated.join(logged, ["id", "date"], "left_anti")
     dated.repartitionByRange("date", "id").write.mode("append").partitionBy("date").parquet(path)

@@ -89,6 +89,14 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
     return path
 
 
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Newest complete folder that ``write_version`` made under ``base``, or None."""
+    fs, p = filesystem(spark, base)
+    found = [s.getPath() for s in fs.listStatus(p)] if fs.exists(p) else []
+    names = sorted((f.toString() for f in found if f.getName().startswith("v=")), reverse=True)
+    return next((name for name in names if path_exists(spark, f"{name}/_SUCCESS")), None)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     work_dir(df.sparkSession)

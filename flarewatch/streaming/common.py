@@ -75,14 +75,16 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The committed attempt of every batch folder under ``path``."""
+def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                 before: int | None = None) -> DataFrame:
+    """The committed attempt of every batch folder under ``path``, or of those ``before`` a batch."""
     fs, p = filesystem(spark, path)
     batches = []
     if fs.exists(p):
         batches = sorted(
             st.getPath().toString() for st in fs.listStatus(p)
             if st.isDirectory() and st.getPath().getName().startswith("batch=")
+            and (before is None or int(st.getPath().getName()[6:]) < before)
         )
     chosen = [a for a in (_committed_attempt(spark, b) for b in batches) if a is not None]
     if not chosen:
