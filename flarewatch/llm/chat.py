@@ -9,12 +9,15 @@ likely roles, from which the turns are rendered.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import groupby
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flarewatch.llm.linkage import map_parts
+from flarewatch.operators.ordering import with_positions
 
 ROLES = ("system", "user", "assistant")
 # Names that transcripts give to the three roles.
@@ -46,18 +49,23 @@ def _looks(text: Column) -> Column:
 
 
 def fit_roles(lines: DataFrame) -> dict:
-    """Log probabilities of first roles, next roles and looks, each count plus one, over all ``lines``."""
-    follows = {(r.before, r.marked): r.n for r in lines.filter("marked IS NOT NULL AND (before IS NOT NULL OR line = 1)")
-               .groupBy("before", "marked").agg(F.count("*").alias("n")).collect()}  # at most 12 rows
-    looks = {(r.marked, r.looks): r.n for r in lines.filter("marked IS NOT NULL")
-             .groupBy("marked", "looks").agg(F.count("*").alias("n")).collect()}  # at most 24 rows
+    """Log probabilities of first roles, next roles and looks, each count plus one, over all ``lines``.
+
+    ``before`` is the marked role of the line before, and null where ``first``.
+    """
+    follows, seen = Counter(), Counter()
+    counts = lines.filter("marked IS NOT NULL").groupBy("first", "before", "marked", "looks").count()
+    for row in counts.collect():  # at most 120 rows
+        seen[row.marked, row.looks] += row["count"]
+        if row.first or row.before is not None:
+            follows[row.before, row.marked] += row["count"]
 
     def chances(counts, given, outcomes):
-        row = [counts.get((given, x), 0) + 1 for x in range(outcomes)]
+        row = [counts[given, x] + 1 for x in range(outcomes)]
         return [log(n / sum(row)) for n in row]
 
     return {"first": chances(follows, None, 3), "next": [chances(follows, role, 3) for role in range(3)],
-            "looks": [chances(looks, role, 8) for role in range(3)]}
+            "looks": [chances(seen, role, 8) for role in range(3)]}
 
 
 def most_likely_roles(marked: list[int | None], looks: list[int], model: dict, from_start: bool = True) -> list[int]:
@@ -88,41 +96,49 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 64) -> DataFr
     start of its text, which is then taken off.  A line without any marker that
     has the role of the line before continues its turn.  The rendered lines of a
     transcript, one after another, are its canonical form.  Null texts are
-    empty; lines of equal ``turn`` are ordered by marker and text; lines without
-    ``conv_id`` form one transcript.  Transcripts of over ``chunk`` lines are
-    decoded in chunks that see ``margin`` more lines on either side.
+    empty; lines of equal ``turn`` are ordered by marker and a hash of their
+    text; lines without ``conv_id`` form one transcript.
+
+    All lines are numbered in order and decoded in chunks of ``chunk`` lines that
+    see ``margin`` more (at least one) on either side, so a transcript of any length is spread over tasks.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    raw = lines.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    raw = raw.withColumn("text_key", F.xxhash64("text")).withColumn("copy", F.monotonically_increasing_id())
+    numbered = with_positions(raw, ["conv_id", "turn", "role", "text_key", "copy"], "line")
+
     pattern = "(?i)" + _MARKER
-    inside = F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    lines = lines.select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), F.row_number().over(order).alias("line"),
-        F.coalesce(marked_role(F.col("role")), F.when(F.col("role").isNull(), marked_role(inside))).alias("marked"),
-        F.when(F.col("role").isNull() & inside.isNotNull(), F.regexp_replace(text, pattern, "")).otherwise(text).alias("text"))
-    lines = lines.withColumn("looks", _looks(F.col("text"))).withColumn(
-        "before", F.lag("marked").over(Window.partitionBy("conv_id").orderBy("line")))
-    model = fit_roles(lines)
-
-    at = F.col("line") - 1
+    inside = F.when(F.col("role").isNull(), F.nullif(F.regexp_extract("text", pattern, 1), F.lit("")))
+    at, margin = F.col("line") - 1, max(1, margin)
     chunks = F.array_distinct(F.transform(F.array(at - margin, at, at + margin), lambda x: F.greatest(
         F.lit(0), F.floor(x / chunk)).cast("long")))
-    dealt = lines.withColumn("chunk", F.explode(chunks)).withColumn("part", F.xxhash64("conv_id", "chunk"))
+    dealt = numbered.select(
+        "line", "conv_id", "turn", F.coalesce(marked_role(F.col("role")), marked_role(inside)).alias("marked"),
+        F.when(inside.isNotNull(), F.regexp_replace("text", pattern, "")).otherwise(F.col("text")).alias("text"),
+        F.explode(chunks).alias("part")).withColumn("looks", _looks(F.col("text")))
+
+    before = Window.partitionBy("part").orderBy("line")  # at most chunk + 2 * margin lines
+    first = (F.col("line") == 1) | ~F.lag("conv_id").over(before).eqNullSafe(F.col("conv_id"))
+    pairs = dealt.select("line", "part", "marked", "looks", first.alias("first"), F.lag("marked").over(before).alias("last"))
+    model = fit_roles(pairs.filter(F.floor(at / chunk) == F.col("part")).withColumn("before", F.when(~F.col("first"), F.col("last"))))
 
     def decode(part):
         import numpy as np
 
-        rows = sorted(zip(*(part[c].to_pylist() for c in ("line", "marked", "looks", "chunk", "conv_id", "turn", "text"))),
+        rows = sorted(zip(*(part[c].to_pylist() for c in ("line", "conv_id", "turn", "marked", "looks", "text"))),
                       key=lambda row: row[0])
-        path = most_likely_roles([r[1] for r in rows], [r[2] for r in rows], model, rows[0][0] == 1)
-        starts = [i == 0 or rows[i][1] is not None or path[i] != path[i - 1] for i in range(len(rows))] + [True]
-        found = []
-        for i, (line, _, _, number, conv_id, turn, text) in enumerate(rows):
-            if (line - 1) // chunk == number:  # the others only give context
-                begin = f"<|im_start|>{ROLES[path[i]]}\n" if starts[i] else "\n"
-                found.append((conv_id, turn, ROLES[path[i]], begin + text + ("<|im_end|>\n" if starts[i + 1] else "")))
+        number, found = part["part"][0].as_py(), []
+        for _, transcript in groupby(rows, key=lambda row: row[1]):
+            seen = list(transcript)
+            from_start = seen[0][0] == 1 or seen[0] is not rows[0]
+            path = most_likely_roles([row[3] for row in seen], [row[4] for row in seen], model, from_start)
+            starts = [i == 0 or seen[i][3] is not None or path[i] != path[i - 1] for i in range(len(seen))] + [True]
+            for i, (line, conv_id, turn, _, _, text) in enumerate(seen):
+                if (line - 1) // chunk == number:  # the others only give context
+                    begin = f"<|im_start|>{ROLES[path[i]]}\n" if starts[i] else "\n"
+                    found.append((conv_id, turn, ROLES[path[i]], begin + text + ("<|im_end|>\n" if starts[i + 1] else "")))
         columns = list(zip(*found)) or [()] * 4
         return tuple(np.fromiter(column, object, len(column)) for column in columns)
 
     kind = lines.schema["conv_id"].dataType.simpleString()
-    return map_parts(dealt.drop("before"), decode, f"conv_id {kind}, turn long, role string, rendered string")
+    return map_parts(dealt, decode, f"conv_id {kind}, turn long, role string, rendered string")

@@ -59,3 +59,18 @@ def test_rendered_turns(spark):
     assert rendered.startswith("<|im_start|>user\nHi?<|im_end|>\n<|im_start|>assistant\nHello.")
     assert rendered.endswith("<|im_start|>user\nBye<|im_end|>\n")
     assert format_turns(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
+def test_one_long_transcript_is_spread_over_chunks(spark):
+    # A made-up transcript; every tenth line lost its marker.
+    n = 3000
+    lines = spark.range(n).select(F.lit("c").alias("conv_id"), F.col("id").alias("turn"), F.when(
+        F.col("id") % 10 != 7, F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")).alias("role"), F.lit("Yes").alias("text"))
+    rows = format_turns(lines, chunk=100, margin=10).orderBy("turn").collect()
+    assert [r.role for r in rows] == ["user", "assistant"] * (n // 2)
+    assert "".join(r.rendered for r in rows).count("<|im_start|>") == n
+
+
+def test_repeated_lines_are_all_rendered(spark):
+    lines = spark.createDataFrame([(1, 0, "user", "Hi")] * 300, "conv_id long, turn int, role string, text string")
+    assert format_turns(lines, chunk=64, margin=4).count() == 300
