@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flarewatch.functions.json import distinct_trigger_names, log_triggers
 from flarewatch.functions.scoring import safe_ratio
 from flarewatch.functions.time import utc_date
+from flarewatch.sources.tables import checkpointed
 
 COMBINATION_SEPARATOR = " + "
 
@@ -70,19 +71,22 @@ def trigger_frequency(log: DataFrame) -> DataFrame:
 
 def trigger_statistics(log: DataFrame) -> DataFrame:
     """Per name (``''`` when absent): count, percentage, severities (``'low'``
-    when absent), mean impact (0.0 when absent), and the distinct-name count."""
+    when absent), mean impact (0.0 when absent), and the distinct-name count.
+
+    The table of names is stored, so that counting it does not parse the log again.
+    """
     el = trigger_elements(log).select(
         F.coalesce(F.col("e.trigger"), F.lit("")).alias("trigger"),
         F.coalesce(F.col("e.severity"), F.lit("low")).alias("severity"),
         F.coalesce(F.col("e.impact_score"), F.lit(0.0)).alias("impact"),
     )
-    per_name = el.groupBy("trigger").agg(
+    per_name = checkpointed(el.groupBy("trigger").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(F.col("severity") == "high").alias("high_count"),
         F.count_if(F.col("severity") == "moderate").alias("moderate_count"),
         F.count_if(F.col("severity") == "low").alias("low_count"),
         F.avg("impact").alias("average_impact_score"),
-    )
+    ))
     unique = per_name.agg(F.count(F.lit(1)).alias("unique_triggers"))
     return (
         per_name.crossJoin(F.broadcast(_row_totals(log)))
@@ -189,8 +193,11 @@ def top_combinations(log: DataFrame, k: int = 10) -> DataFrame:
 
 def combination_stats(log: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` combinations with names, frequency, flare rate, mean
-    probability and the number of distinct combinations in the input."""
-    groups = _combination_groups(log)
+    probability and the number of distinct combinations in the input.
+
+    The table of combinations is stored, so that counting it does not parse the log again.
+    """
+    groups = checkpointed(_combination_groups(log))
     total = groups.agg(F.count(F.lit(1)).alias("total_combinations"))
     top = groups.orderBy(F.desc("count"), F.asc("combination")).limit(k)
     return top.crossJoin(F.broadcast(total)).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flarewatch.functions.scoring import safe_ratio
 from flarewatch.operators.ordering import running_total_before
+from flarewatch.sources.tables import checkpointed
 
 
 def label_by_key(scores: DataFrame, labelled: DataFrame, key: str, label: str) -> DataFrame:
@@ -40,6 +41,10 @@ def confusion(df: DataFrame, groups: Sequence[str], score: str = "score", label:
         F.count_if(~pred & ~pos).alias("tn"),
         F.count_if(~pred & pos).alias("fn"),
     )
+    return _rates(counts, groups)
+
+
+def _rates(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     return counts.select(
         *groups, "tp", "fp", "tn", "fn",
@@ -82,9 +87,17 @@ def roc_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: s
             num_partitions: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: share of (positive, negative) pairs ranked
     correctly, ties one half; null when a class is absent."""
-    per_score = df.groupBy(*groups, score).agg(
+    return _auc(_score_counts(df, groups, score, label), groups, score, num_partitions)
+
+
+def _score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    """Positive and negative rows for each distinct score of each group."""
+    return df.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
+
+
+def _auc(per_score: DataFrame, groups: Sequence[str], score: str, num_partitions: int | None = None) -> DataFrame:
     ranked = running_total_before(per_score, groups, [score], "_neg", "_neg_below", num_partitions)
     contrib = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))
     sums = ranked.groupBy(*groups).agg(
@@ -101,9 +114,20 @@ def roc_auc(df: DataFrame, groups: Sequence[str], score: str = "score", label: s
 
 def comparison(df: DataFrame, groups: Sequence[str], score: str = "score", label: str = "label",
                threshold: float = 0.5) -> DataFrame:
-    """Accuracy, precision, recall, F1 and AUC side by side per group."""
-    conf = confusion(df, groups, score, label, threshold)
-    auc = roc_auc(df, groups, score, label)
+    """Accuracy, precision, recall, F1 and AUC side by side per group.
+
+    All of them come from stored counts per score, so ``df`` is computed once.
+    """
+    per_score = checkpointed(_score_counts(df, groups, score, label))
+    above = F.col(score) > F.lit(threshold)
+
+    def rows(condition, counted):
+        return F.sum(F.when(condition, F.col(counted)).otherwise(0))
+
+    conf = _rates(per_score.groupBy(*groups).agg(
+        rows(above, "_pos").alias("tp"), rows(above, "_neg").alias("fp"),
+        rows(~above, "_neg").alias("tn"), rows(~above, "_pos").alias("fn")), groups)
+    auc = _auc(per_score, groups, score)
     return conf.join(auc, list(groups), "left").select(
         *groups, (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n"),
         "accuracy", "precision", "recall", "f1", "auc",

@@ -9,13 +9,21 @@ from flarewatch.functions.validation import MODEL_FEATURES
 from flarewatch.operators import runs as rn
 from flarewatch.operators import summary as sm
 from flarewatch.operators.log_analytics import daily_counts
-from flarewatch.sources.tables import new_run_dir, read_table, write_version
+from flarewatch.sources.tables import new_run_dir, path_exists, read_table, write_version
 
 
 def _runs(spark, data_dir):
     return read_table(spark, data_dir, "model_runs")
 
 
+def recorded_runs(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """The table ``model_runs``, with the history rows that training jobs appended to ``history_path``."""
+    runs = _runs(spark, data_dir)
+    if history_path and path_exists(spark, history_path):
+        runs = runs.unionByName(spark.read.parquet(history_path), allowMissingColumns=True)
+    return runs
+
+
 def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest run of each model type, with its number of runs."""
     return rn.latest_per_type(_runs(spark, data_dir))
@@ -29,10 +37,10 @@ def quality_gate(spark: SparkSession, data_dir: str, min_accuracy: float = 0.70,
 
 def retrain_check(spark: SparkSession, data_dir: str, as_of=None, force: bool = False,
                   model_type: str = "gradient_boosting", min_new_samples: int = 50, min_days: int = 7,
-                  min_accuracy: float = 0.70) -> DataFrame:
+                  min_accuracy: float = 0.70, history_path: str | None = None) -> DataFrame:
     """Whether the model must be retrained, with every reason."""
     current = read_table(spark, data_dir, "training_rows").agg(F.count(F.lit(1)).alias("current_samples"))
-    return rn.retrain_decision(current, _runs(spark, data_dir), as_of, force, model_type, min_new_samples,
+    return rn.retrain_decision(current, recorded_runs(spark, data_dir, history_path), as_of, force, model_type, min_new_samples,
                                min_days, min_accuracy)
 
 

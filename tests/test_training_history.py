@@ -111,7 +111,30 @@ def test_settings_overlay():
         rn.RetrainSettings().overlay({"retrain": {"min_new_samples": 100}})
 
 
-def test_no_retrain_writes_nothing(spark, sf001):
+def test_check_sees_recorded_runs(spark, sf001):
+    from flarewatch.plans import training
+    from flarewatch.sources.tables import new_run_dir
+
+    history = new_run_dir(spark, "history-test")
+    as_of = _utc(2026, 1, 20)
+    before = jobs.retrain_check(spark, sf001, as_of, history_path=history).first()
+    assert before.should_retrain
+    record = _runs(spark, [(0, _utc(2026, 1, 19), "gradient_boosting", 0.9, 0.9, before.current_samples)])
+    training.publish_record(spark, sf001, record, history, new_run_dir(spark, "summary-test"))
+    after = jobs.retrain_check(spark, sf001, as_of, history_path=history).first()
+    assert (after.should_retrain, after.new_samples, after.days_since) == (False, 0, 1)
+
+
+def test_settings_document(spark, tmp_path):
+    from flarewatch.plans import training
+
+    path = tmp_path / "settings.json"
+    path.write_text('{\n "min_days": 30,\n "min_auc": 0.8\n}')
+    assert training.read_settings(spark, str(path)) == {"min_days": 30, "min_auc": 0.8}
+    assert training.read_settings(spark, str(tmp_path / "absent.json")) == {}
+
+
+def test_no_retrain_without_reasons(spark, sf001):
     from flarewatch.plans import training
 
     # a far-off threshold set and an as_of right after the last run: nothing applies
