@@ -217,3 +217,15 @@ def model_info(latest: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
         "f1_score",
         "auc",
     )
+
+
+def threshold_report(info: DataFrame, rules: DataFrame, rule_set: str = "primary") -> DataFrame:
+    """Each feature of ``model_info`` with the rules that fire on it: comparison, value and severity limits.
+
+    A feature with several rules has a row for each; one without any keeps its row, with nulls.
+    """
+    own = rules.filter(F.col("rule_set") == rule_set).select(
+        "feature", F.col("trigger").alias("rule_trigger"), "op", F.col("value").alias("threshold"), "moderate", "high")
+    return info.join(own, "feature", "left").select(
+        "rank", "feature", "importance", "category", F.col("rule_trigger").alias("trigger"), "op", "threshold",
+        "moderate", "high", "run_id")

@@ -73,6 +73,11 @@ def model_info_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.model_info(latest, read_table(spark, data_dir, "feature_catalog"))
 
 
+def model_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's five most important features with the thresholds at which their triggers fire."""
+    return rn.threshold_report(model_info_report(spark, data_dir), read_table(spark, data_dir, "trigger_rules"))
+
+
 def _upserted(spark, data_dir):
     summary = read_table(spark, data_dir, "daily_summary")
     return sm.upsert_accuracy(summary, sm.latest_accuracy_per_day(_runs(spark, data_dir)))

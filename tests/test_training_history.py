@@ -15,6 +15,7 @@ from tests.frames import assert_same
 
 SQL_CHECKED_JOBS = ["latest_model_run", "quality_gate", "retrain_check", "training_history_union",
                "feature_importance_report", "importance_ranking", "category_importance_totals", "model_info_report",
+               "model_threshold_report",
                "daily_summary_upsert", "daily_summary_refresh"]
 
 
