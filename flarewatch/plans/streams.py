@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flarewatch.functions.rules import load_rules
+from flarewatch.functions.time import DEFAULT_DAYS
 from flarewatch.sources.models import load
 from flarewatch.sources.tables import new_run_dir, output_dir, path_exists, read_table, table_path
 from flarewatch.streaming import log_rollups, observations
@@ -67,3 +68,15 @@ def stream_user_summary(spark: SparkSession, data_dir: str, run_dir: str | None
     return log_rollups.user_rollup_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
         f"{run}/checkpoint")
+
+
+def stream_user_window(spark: SparkSession, data_dir: str, run_dir: str | None = None, as_of=None,
+                       days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per-user totals and flare rate over a trailing window, kept from the prediction log read as a stream.
+
+    Called again with the same ``run_dir``, it reads only new files; a later ``as_of`` takes out rows that left the window.
+    """
+    run = run_dir or new_run_dir(spark, "stream_user_window")
+    return log_rollups.user_window_stream(
+        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
+        f"{run}/checkpoint", as_of, days)

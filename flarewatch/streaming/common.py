@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from flarewatch.sources.tables import filesystem
 
+# Batches after which the partial results of a stream are folded into one snapshot.
+FOLD_AFTER = 100
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -75,20 +77,46 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
         raise query.exception()
 
 
+def _numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the folders ``<kind>=<number>`` under ``path``, in order."""
+    fs, p = filesystem(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{kind}="))
+
+
+def _committed(spark: SparkSession, path: str, before: int | None = None) -> tuple[list[str], list[int]]:
+    """Folders that together hold every committed batch, and the numbers of the batches in no snapshot."""
+    folders, last = [], -1
+    for number in reversed(_numbers(spark, path, "through")):
+        snapshot = _committed_attempt(spark, f"{path}/through={number}")
+        if snapshot:
+            folders, last = [snapshot], number
+            break
+    later = [n for n in _numbers(spark, path, "batch") if n > last and (before is None or n < before)]
+    found = {n: attempt for n in later if (attempt := _committed_attempt(spark, f"{path}/batch={n}"))}
+    return folders + list(found.values()), list(found)
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None,
                  before: int | None = None) -> DataFrame:
-    """The committed attempt of every batch folder under ``path``, or of those ``before`` a batch."""
-    fs, p = filesystem(spark, path)
-    batches = []
-    if fs.exists(p):
-        batches = sorted(
-            st.getPath().toString() for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith("batch=")
-            and (before is None or int(st.getPath().getName()[6:]) < before)
-        )
-    chosen = [a for a in (_committed_attempt(spark, b) for b in batches) if a is not None]
+    """The committed attempt of every batch folder under ``path``, or of those ``before`` a batch.
+
+    Batches that a snapshot holds are read from it.
+    """
+    chosen, _ = _committed(spark, path, before)
     if not chosen:
         if schema is None:
             raise FileNotFoundError(f"no committed batches under {path}")
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*chosen)
+
+
+def fold_batches(spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], after: int = FOLD_AFTER) -> None:
+    """Write a snapshot of all batches under ``path`` once ``after`` of them are in none.
+
+    ``combine`` merges partial results into fewer rows of the same meaning.
+    Call it between runs of the stream, when no batch is half done.
+    """
+    folders, numbers = _committed(spark, path)
+    if numbers and len(numbers) >= after:
+        write_batch_once(combine(spark.read.parquet(*folders)), f"{path}/through={numbers[-1]}")

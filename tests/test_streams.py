@@ -122,3 +122,32 @@ def test_uncommitted_attempt_is_ignored_and_kept(spark):
     write_batch_once(df, os.path.join(base, "batch=0"))  # already committed: skipped
     assert [r.x for r in read_batches(spark, base).collect()] == [1]
     assert os.path.exists(leftover)
+
+
+def test_user_window_equals_batch(spark, odd):
+    assert_same(streams.stream_user_window(spark, odd), odd, reference_sql("user_summary"))
+
+
+def test_user_window_moves_on_and_survives_snapshots(spark, sf0001):
+    from flarewatch.operators import users as us
+    from flarewatch.plans.log_analytics import trailing
+
+    log = spark.read.parquet(f"{sf0001}/prediction_log.parquet")
+    _, paths = _landing(spark, log, "id", 4)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(run, "landing")
+
+    def window(as_of):
+        got = log_rollups.user_window_stream(spark, landing, log.schema, f"{run}/p", f"{run}/ck", as_of, fold_after=2)
+        return _rows(got)
+
+    def batch(rows, as_of):
+        return _rows(us.user_summary(trailing(rows, as_of)).select("user_id", "total_predictions", "flare_count", "flare_rate"))
+
+    _stage(paths, 3, landing)
+    seen = spark.read.parquet(*paths[:3])
+    assert window("2025-11-20T07:30:00") == batch(seen, "2025-11-20T07:30:00")
+    _stage(paths, 4, landing)
+    for as_of in ("2025-11-20T07:30:00", "2025-12-24T18:00:00", "2027-01-01"):  # nothing is left in the last one
+        assert window(as_of) == batch(log, as_of)
+    assert sorted(n for n in os.listdir(f"{run}/p/dates") if n.startswith("through=")) == ["through=2"]
