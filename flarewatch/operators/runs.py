@@ -23,13 +23,15 @@ RUN_ORDER = ("trained_at", "run_id")
 
 @dataclass(frozen=True)
 class RetrainSettings:
-    """Thresholds of the retrain decision and of the quality gate."""
+    """Thresholds of the retrain decision and of the quality gate, and how the data is split."""
 
     min_new_samples: int = 50
-    min_days: int = 7
+    days_between_retraining: int = 7
     min_accuracy: float = 0.70
     min_auc: float = 0.75
     min_improvement: float = 0.00
+    test_size: float = 0.2
+    random_state: int = 42
 
     def overlay(self, overrides: Mapping[str, Any] | None) -> RetrainSettings:
         """Shallow overlay of a flat mapping on these settings.
@@ -134,14 +136,14 @@ def history_union(runs: DataFrame) -> DataFrame:
 def latest_importances(runs: DataFrame) -> DataFrame:
     """One row for the latest run that has importances (none when no run has).
 
-    Columns: run_id, model_type, accuracy, f1_score, auc, importances (map).
+    Columns: run_id, trained_at, model_type, accuracy, f1_score, auc, n_features, importances (map).
     """
     latest = latest_run(
         runs.filter(F.col("feature_importances").isNotNull()),
-        "run_id", "model_type", "accuracy", "f1_score", "auc", "feature_importances",
+        "run_id", "trained_at", "model_type", "accuracy", "f1_score", "auc", "n_features", "feature_importances",
     )
     return latest.filter(F.col("run_id").isNotNull()).select(
-        "run_id", "model_type", "accuracy", "f1_score", "auc",
+        "run_id", "trained_at", "model_type", "accuracy", "f1_score", "auc", "n_features",
         importance_map("feature_importances").alias("importances"),
     )
 
@@ -229,3 +231,20 @@ def threshold_report(info: DataFrame, rules: DataFrame, rule_set: str = "primary
     return info.join(own, "feature", "left").select(
         "rank", "feature", "importance", "category", F.col("rule_trigger").alias("trigger"), "op", "threshold",
         "moderate", "high", "run_id")
+
+
+_SIGNS = {"lt": "<", "gt": ">", "gte": ">=", "lte": "<=", "eq": "="}
+
+
+def model_insights(latest: DataFrame, catalog: DataFrame, rules: DataFrame, rule_set: str = "primary") -> DataFrame:
+    """The run's most important features, each with its first rule written out (such as ``< 6``), and its metrics."""
+    first = rules.filter(F.col("rule_set") == rule_set).groupBy("feature").agg(
+        F.min_by(F.struct("trigger", "op", "value"), F.struct("rule_no", "rule_id")).alias("rule"))
+    sign = F.coalesce(*[F.when(F.col("rule.op") == op, F.lit(sign)) for op, sign in _SIGNS.items()])
+    number = F.regexp_replace(F.format_string("%.12f", "rule.value"), r"\.?0+$", "")
+    run = latest.select("trained_at", F.coalesce("n_features", F.lit(0)).alias("total_features"))
+    top = model_info(latest, catalog).join(first, "feature", "left").join(catalog.select("feature", "unit"), "feature", "left")
+    return top.crossJoin(F.broadcast(run)).select(  # one row
+        "rank", "feature", "importance", "category", F.coalesce("rule.trigger", F.lit("Unknown")).alias("trigger_name"),
+        F.when(F.col("rule").isNotNull(), F.concat_ws(" ", sign, number)).otherwise(F.lit("N/A")).alias("activation_threshold"),
+        "unit", "run_id", "trained_at", "model_type", "accuracy", "auc", "f1_score", "total_features")

@@ -78,6 +78,12 @@ def model_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.threshold_report(model_info_report(spark, data_dir), read_table(spark, data_dir, "trigger_rules"))
 
 
+def model_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's performance and its five most important features, each with the trigger that it sets off."""
+    latest = rn.latest_importances(_runs(spark, data_dir))
+    return rn.model_insights(latest, read_table(spark, data_dir, "feature_catalog"), read_table(spark, data_dir, "trigger_rules"))
+
+
 def _upserted(spark, data_dir):
     summary = read_table(spark, data_dir, "daily_summary")
     return sm.upsert_accuracy(summary, sm.latest_accuracy_per_day(_runs(spark, data_dir)))

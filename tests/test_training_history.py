@@ -130,8 +130,8 @@ def test_settings_document(spark, tmp_path):
     from flarewatch.plans import training
 
     path = tmp_path / "settings.json"
-    path.write_text('{\n "min_days": 30,\n "min_auc": 0.8\n}')
-    assert training.read_settings(spark, str(path)) == {"min_days": 30, "min_auc": 0.8}
+    path.write_text('{\n "days_between_retraining": 30,\n "min_auc": 0.8\n}')
+    assert training.read_settings(spark, str(path)) == {"days_between_retraining": 30, "min_auc": 0.8}
     assert training.read_settings(spark, str(tmp_path / "absent.json")) == {}
 
 
