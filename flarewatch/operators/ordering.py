@@ -82,57 +82,47 @@ def running_total_before(df: DataFrame, groups: Sequence[str], order: Sequence[s
     )
 
 
+# Relative rank error of the quantile sketch that brackets an exact quantile is 1 / accuracy.
+_SKETCH_ACCURACY = 10_000
+
+
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float],
                     num_partitions: int | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation, per group, fully distributed.
+    """Exact quantiles with linear interpolation, per group, without sorting all values.
 
     For ``n`` non-null values, quantile ``p`` sits at 0-based rank
     ``h = p (n - 1)`` of the sorted values; the result interpolates between
-    the values at ranks ``floor(h)`` and ``ceil(h)``.  Values are first
-    counted per (group, value) -- a partial aggregate, so repeated values
-    cost nothing in the sort -- and each distinct value then covers the
-    rank range ``[before, before + count)`` given by a distributed running
-    total.  The wanted ranks (groups x probabilities x 2 rows) are matched
-    to those ranges by a broadcast join.  Returns one row per group with a
-    column ``q<index>`` per probability.
+    the values at ranks ``floor(h)`` and ``ceil(h)``.  A sketch brackets each
+    quantile, a second pass counts the values below and inside the bracket, and
+    only those inside are sorted.  Should a bracket miss the wanted ranks, it
+    is opened to all values, so the result does not rest on the sketch.
+    Returns one row per group with a column ``q<index>`` per probability.
     """
-    counted = (
-        long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy("_g", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    ranged = running_total_before(counted, ["_g"], ["_v"], "_c", "_before", num_partitions)
-    sizes = counted.groupBy("_g").agg(F.sum("_c").alias("_n"))
-    wanted = sizes.select(
-        "_g",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("h"))
-                            for i, p in enumerate(probs)])).alias("w"),
-    ).select(
-        "_g",
-        F.col("w.i").alias("_i"),
-        F.col("w.h").alias("_h"),
-        F.floor("w.h").cast("bigint").alias("_lo"),
-        F.ceil("w.h").cast("bigint").alias("_hi"),
-    )
-
-    def value_at(rank_col: str, out: str) -> DataFrame:
-        # wanted has groups x probabilities rows: a proven bound for the broadcast.
-        w = F.broadcast(wanted.select(F.col("_g").alias("_wg"), "_i", F.col(rank_col).alias("_r")))
-        cond = (F.col("_g") == F.col("_wg")) & (F.col("_before") <= F.col("_r")) & (
-            F.col("_r") < F.col("_before") + F.col("_c"))
-        return ranged.join(w, cond).select(F.col("_wg").alias("_g"), "_i", F.col("_v").alias(out))
-
-    interp = (
-        wanted.join(value_at("_lo", "_vlo"), ["_g", "_i"])
-        .join(value_at("_hi", "_vhi"), ["_g", "_i"])
-        .select(
-            "_g",
-            "_i",
-            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_h") - F.floor("_h"))).alias("_q"),
-        )
-    )
-    out = interp.groupBy("_g").pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    for i in range(len(probs)):
-        out = out.withColumnRenamed(str(i), f"q{i}")
-    return out.withColumnRenamed("_g", group)
+    cells = long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    slack = 2 / _SKETCH_ACCURACY
+    ends = [end for p in probs for end in (max(0.0, p - slack), min(1.0, p + slack))]
+    sketched = cells.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", ends, _SKETCH_ACCURACY).alias("_e"))
+    # groups x probabilities rows here and in ``wanted``: a proven bound for the broadcasts.
+    brackets = checkpointed(sketched.select("_g", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_h"), F.col("_e")[2 * i].alias("_from"),
+                 F.col("_e")[2 * i + 1].alias("_to")) for i, p in enumerate(probs)]))))
+    counts = cells.join(F.broadcast(brackets), "_g").groupBy("_g", "_i", "_h", "_from", "_to").agg(
+        F.count_if(F.col("_v") < F.col("_from")).alias("_below"), F.count_if(F.col("_v") <= F.col("_to")).alias("_upto"))
+    holds = (F.col("_below") <= F.floor("_h")) & (F.ceil("_h") < F.col("_upto"))
+    wanted = checkpointed(counts.select(
+        "_g", "_i", "_h", F.when(holds, F.col("_from")).alias("_from"), F.when(holds, F.col("_to")).alias("_to"),
+        F.when(holds, F.col("_below")).otherwise(0).alias("_below")))
+
+    inside = F.col("_from").isNull() | F.col("_v").between(F.col("_from"), F.col("_to"))
+    counted = cells.join(F.broadcast(wanted), "_g").filter(inside).groupBy("_g", "_i", "_h", "_below", "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+    ranged = running_total_before(counted, ["_g", "_i"], ["_v"], "_c", "_before", num_partitions)
+    first = F.col("_below") + F.col("_before")
+
+    def value_at(rank):
+        return F.max(F.when((first <= rank) & (rank < first + F.col("_c")), F.col("_v")))
+
+    found = ranged.groupBy("_g", "_i", "_h").agg(value_at(F.floor("_h")).alias("_lo"), value_at(F.ceil("_h")).alias("_hi"))
+    exact = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_h") - F.floor("_h"))
+    return found.groupBy("_g").agg(
+        *[F.max(F.when(F.col("_i") == i, exact)).alias(f"q{i}") for i in range(len(probs))]).withColumnRenamed("_g", group)

@@ -141,3 +141,21 @@ def test_heavily_copied_row_is_split_by_quota(spark):
         n_c = flagged.filter(F.col("inflammation") == label).count()
         t_c = flagged.filter((F.col("inflammation") == label) & F.col("is_test")).count()
         assert math.floor(0.2 * n_c) <= t_c <= math.ceil(0.2 * n_c)
+
+
+def test_exact_quantiles_sort_only_values_near_them(spark, monkeypatch):
+    import numpy as np
+
+    from flarewatch.operators import ordering
+
+    # made-up columns: spread values, heavy ties, two values, one value
+    values = {"spread": np.random.default_rng(5).normal(size=60_000), "ties": np.repeat([1.0, 2.0, 7.0], [30_000, 1, 29_999]),
+              "two": np.array([1.0, 2.0]), "one": np.array([3.0])}
+    df = spark.createDataFrame([(k, float(v)) for k, vs in values.items() for v in vs] + [("none", None)], "k string, v double")
+    sorted_rows = []
+    original = ordering.running_total_before
+    monkeypatch.setattr(ordering, "running_total_before", lambda rows, *a: sorted_rows.append(rows.count()) or original(rows, *a))
+    got = {r.k: (r.q0, r.q1, r.q2) for r in ordering.exact_quantiles(df, "k", "v", [0.25, 0.5, 1.0]).collect()}
+    assert set(got) == set(values) and sorted_rows[0] < 1_000
+    for k, vs in values.items():
+        assert got[k] == pytest.approx(tuple(np.quantile(vs, [0.25, 0.5, 1.0])), abs=1e-12)
