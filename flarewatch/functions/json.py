@@ -31,10 +31,11 @@ def parse_triggers(text: str | Column) -> Column:
     """Parsed trigger array; NULL when the text is not a JSON array.
 
     ``from_json`` with an array schema would wrap a lone object into a
-    one-element array, so the text must open with ``[`` to count.
+    one-element array, and both it and a plain parse would overlook text after
+    the document, so the text must open with ``[`` and end with ``]`` to count.
     """
     t = _col(text)
-    return F.when(F.regexp_like(t, F.lit(r"^\s*\[")), F.from_json(t, TRIGGER_ARRAY))
+    return F.when(F.regexp_like(t, F.lit(r"(?s)^\s*\[.*\]\s*$")), F.from_json(t, TRIGGER_ARRAY))
 
 
 def triggers_or_empty(text: str | Column) -> Column:
@@ -48,6 +49,10 @@ def distinct_trigger_names(triggers: str | Column) -> Column:
     return F.array_distinct(F.filter(names, lambda n: n.isNotNull()))
 
 
+def _ends_as_object(text: Column) -> Column:
+    return F.regexp_like(text, F.lit(r"\}\s*$"))
+
+
 def feature_schema(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.DoubleType()) for n in dict.fromkeys(names)])
 
@@ -58,12 +63,12 @@ def parse_features(text: str | Column, names: Iterable[str]) -> Column:
     A missing key, a JSON null, a value of the wrong type, or a document that
     is not a JSON object all give NULL for that field.
     """
-    return F.from_json(_col(text), feature_schema(names))
+    return F.when(_ends_as_object(_col(text)), F.from_json(_col(text), feature_schema(names)))
 
 
 def is_json_object(text: str | Column) -> Column:
     """True iff the text is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    return F.coalesce(_ends_as_object(_col(text)) & F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
 
 
 def importance_map(text: str | Column) -> Column:

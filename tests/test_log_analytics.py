@@ -168,3 +168,13 @@ def test_jobs_over_the_typed_log_match_sql(spark, odd, name):
     parse_prediction_log(spark, odd, run_dir=run)
     got = getattr(jobs, name)(spark, odd, log_path=f"{run}/typed")
     assert_same(got, odd, reference_sql(name))
+
+
+def test_text_after_a_json_document_breaks_it(spark):
+    from flarewatch.functions.json import is_json_object, parse_features, parse_triggers
+
+    # made-up documents with and without something after their last bracket
+    df = spark.createDataFrame([('[{"trigger": "A"}]\n', '{"age": 4.0} \n'), ('[{"trigger": "A"}] x', '{"age": 4.0} junk')], "t string, f string")
+    good, bad = df.select(parse_triggers("t").alias("t"), is_json_object("f").alias("ok"), parse_features("f", ["age"]).alias("f")).collect()
+    assert good.t[0].trigger == "A" and good.ok and good.f.age == 4.0
+    assert bad.t is None and not bad.ok and bad.f is None
