@@ -3,11 +3,13 @@
 The page is cut into blocks where block-level markup starts or ends.  The
 first pass looks at each block alone: text in page furniture (navigation,
 header, footer, forms, containers named as adverts, comments and the like) or
-mostly in links is dropped.  Of a page with an article element, the rest of
-that article is kept and everything else dropped.  On other pages, long enough
-text with a normal share of stop words is kept and short blocks stay undecided.
-The second pass gives each undecided block the label of its nearest decided
-neighbour, or keeps it where the page has no decided text at all.
+mostly in links is dropped.  Long enough text with a normal share of stop words
+is kept and short blocks stay undecided.  An article element is one more piece
+of evidence: inside it stop words are not needed, and outside it, on a page that
+has one, text must be longer, since articles may hold the main text or only
+teasers of other pages.  The second pass gives each undecided block the label of
+its nearest decided neighbour.  Where the page has no decided text at all,
+undecided blocks are kept, except for a few words outside its article.
 """
 
 from __future__ import annotations
@@ -52,6 +54,7 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>
 _WORDS = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, SHORT = 1, -1, 0
+LEAST_WORDS = 10  # of a block that is judged by itself; twice as many outside the article of a page
 
 
 def _opens_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -132,12 +135,10 @@ def label(text: str, linked: int, article: bool, has_article: bool) -> int:
     """First pass: the label of one block outside page furniture by itself."""
     if linked > 0.5 * len(text):
         return BAD
-    if has_article:
-        return GOOD if article else BAD
     words = _WORDS.findall(text.lower())
-    if len(words) < 10:
+    if len(words) < (2 * LEAST_WORDS if has_article and not article else LEAST_WORDS):
         return SHORT
-    return GOOD if _stop_share(words) >= 0.15 or len(words) >= 60 else SHORT
+    return GOOD if article or _stop_share(words) >= 0.15 or len(words) >= 60 else SHORT
 
 
 def _stop_share(words: list[str]) -> float:
@@ -149,12 +150,17 @@ def main_text(html: str | None) -> str:
     page = [(text, linked, article) for text, linked, furniture, article in blocks(html or "") if not furniture]
     has_article = any(article for _, _, article in page)
     first = [label(*block, has_article) for block in page]
+    outside = sum(len(_WORDS.findall(text)) for own, (text, _, article) in zip(first, page) if own == SHORT and not article)
+    few_outside = has_article and outside < 2 * LEAST_WORDS
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
-    for own, (text, *_), (back, left), (ahead, right) in zip(first, page, before, after):
+    for own, (text, _, article), (back, left), (ahead, right) in zip(first, page, before, after):
         if own == SHORT:
             # On a tie between unlike neighbours the block after it decides: headlines precede their text.
-            own = (left if back < ahead else right) if GOOD in first else GOOD
+            if GOOD in first:
+                own = left if back < ahead else right
+            elif article or not few_outside:
+                own = GOOD
         if own == GOOD:
             kept.append(text)
     return " ".join(kept)

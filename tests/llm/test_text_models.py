@@ -19,6 +19,14 @@ def test_page_text():
     assert main_text(f"<ul><li><a href=x>{PROSE}</a></ul><p>{PROSE * 2}</p>") == (PROSE * 2).strip()
 
 
+def test_main_text_outside_of_teaser_articles():
+    teasers = "<article><h3><a href=x>Another page</a></h3>Read more</article>" * 3
+    assert PROSE.strip() in main_text(f"<div><h1>Title</h1><p>{PROSE * 2}</p><p>{PROSE * 3}</p></div>{teasers}")
+    assert main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{teasers}").startswith(PROSE * 2)
+    # Links and lists of names are judged in the same way inside an article.
+    assert main_text(f"<article><p>{PROSE}</p><p><a href=x>{PROSE}</a></p></article>") == PROSE.strip()
+
+
 def test_every_page_gets_a_text(spark, odd):
     pages = read_table(spark, odd, "pages").withColumn("main_text", F.lit(1))
     texts = extract_text(pages)
