@@ -15,6 +15,7 @@ undecided blocks are kept, except for a few words outside its article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ me mi muy nada ni no nos o para pero por que se ser si sin sobre son su sus tamb
 """.split())
 
 SKIPPED = frozenset("script style noscript template svg math canvas iframe object select option textarea button head title".split())
+RAW_TEXT = frozenset("script style iframe textarea title".split())  # only their end tag is markup inside them
+UNNESTED = frozenset("select option button".split())  # a second start tag means that the first has no end tag
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
@@ -68,6 +71,33 @@ def _opens_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         _FURNITURE_NAME.search(" ".join(found)) for found in _NAMES.findall(attributes))
 
 
+def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, int]]:
+    """Markup as ``(start, end, closes, tag, attributes)``, and where skipped elements end, by their start.
+
+    A skipped element without an end tag is not among the latter, so that only
+    its start tag is skipped; raw text without one lasts to the end of the page.
+    """
+    found, ends, at = [], {}, 0
+    opened: dict[str, list[int]] = defaultdict(list)
+    while match := _MARKUP.search(html, at):
+        start, at = match.span()
+        closes, tag, attributes = bool(match[1]), (match[2] or "").lower(), match[3] or ""
+        drawing = bool(opened["svg"] or opened["math"])
+        empty = attributes.endswith("/") and (drawing or tag in ("svg", "math"))
+        if tag in SKIPPED and closes:
+            if opened[tag]:
+                ends[opened[tag].pop()] = at
+        elif tag in RAW_TEXT and not empty and not (drawing and tag == "title"):
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|$)", re.I).search(html, at)
+            at = ends[start] = end.end() if end else len(html)
+        elif tag in SKIPPED and not empty:
+            if tag in UNNESTED:
+                opened[tag].clear()
+            opened[tag].append(start)
+        found.append((start, at, closes, tag, attributes))
+    return found, ends
+
+
 def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """Blocks of the page in order: text, characters of it in links, in furniture, in an article."""
     found: list[tuple[str, int, bool, bool]] = []
@@ -89,44 +119,37 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         if in_link:
             linked += len(text.strip())
 
-    while True:
-        match = _MARKUP.search(html, at)
-        add(html[at:match.start() if match else len(html)])
-        if not match:
-            break
-        at = match.end()
-        if not match[2]:
+    tags, ends = _tags(html)
+    for start, end, closes, tag, attributes in tags:
+        if start < at:  # inside a skipped element
             continue
-        tag = match[2].lower()
-        if tag in SKIPPED:
-            if match[1]:
-                continue
-            if tag not in INLINE:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = end.end() if end else (at if tag in ("head", "option") else len(html))
+        add(html[at:start])
+        at = ends.get(start, end)
+        if not tag or tag in SKIPPED:
             continue
         if tag == "br":
             parts.append(" ")
             continue
         if tag == "a":
-            in_link = not match[1]
-        if tag in INLINE and not (not match[1] and _opens_furniture(tag, match[3], False)):
-            if match[1] and any(tag == open_tag for open_tag, _, _ in stack[-1:]):
+            in_link = not closes
+        if tag in INLINE and not (not closes and _opens_furniture(tag, attributes, False)):
+            if closes and any(tag == open_tag for open_tag, _, _ in stack[-1:]):
                 end_block()
                 stack.pop()
             continue
         end_block()
         furniture, article = stack[-1][1:] if stack else (False, False)
-        if match[1]:
+        if closes:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag not in VOID and not match[3].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/"):
             if tag in CLOSED_BY_BLOCK and stack and stack[-1][0] == tag:
                 stack.pop()
                 furniture, article = stack[-1][1:] if stack else (False, False)
-            stack.append((tag, furniture or _opens_furniture(tag, match[3], article), article or tag in ARTICLE))
+            stack.append((tag, furniture or _opens_furniture(tag, attributes, article), article or tag in ARTICLE))
+    add(html[at:])
     end_block()
     return found
 

@@ -27,6 +27,14 @@ def test_main_text_outside_of_teaser_articles():
     assert main_text(f"<article><p>{PROSE}</p><p><a href=x>{PROSE}</a></p></article>") == PROSE.strip()
 
 
+def test_text_after_skipped_elements_without_end_tag():
+    for start in ("<svg class='i'/>", "<svg>", "<button>", "<select><option>", "<object data=x>", "<canvas>"):
+        assert main_text(f"<p>One {start}two</p><p>{PROSE}</p>") == f"One two {PROSE.strip()}"
+    assert main_text(f"<button><p>{PROSE}</p><button>Send</button><p>End</p>") == f"{PROSE.strip()} End"
+    assert main_text(f"<svg><title/><svg><text>x</text></svg>y</svg><p>{PROSE}</p>") == PROSE.strip()
+    assert main_text(f"<p>{PROSE}</p><script>var a = '<p>x</p>'") == PROSE.strip()
+
+
 def test_every_page_gets_a_text(spark, odd):
     pages = read_table(spark, odd, "pages").withColumn("main_text", F.lit(1))
     texts = extract_text(pages)
