@@ -9,7 +9,7 @@ likely roles, from which the turns are rendered.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 from math import log
 
@@ -28,6 +28,8 @@ SPEAKERS = {
 }
 _MARKER = r"^\s*[\[<(*#|]*\s*(" + "|".join(sorted({n for names in SPEAKERS.values() for n in names}, key=len, reverse=True)) \
     + r")\s*[\])*|]*\s*[:>]\s*[*]*\s*"
+START = -1  # in place of the role before the first line of a transcript
+SCALE, NEVER = 1 << 20, -10**18
 MISSING, WRONG = 0.1, 0.01  # assumed shares of lines without a marker, and with a marker of another role
 
 
@@ -68,27 +70,85 @@ def fit_roles(lines: DataFrame) -> dict:
             "looks": [chances(seen, role, 8) for role in range(3)]}
 
 
-def most_likely_roles(marked: list[int | None], looks: list[int], model: dict, from_start: bool = True) -> list[int]:
-    """The Viterbi path through the lines of one transcript."""
-    roles, back, score = range(3), [], []
-    for i, (mark, look) in enumerate(zip(marked, looks)):
-        seen = [model["looks"][role][look] + (log(MISSING) if mark is None else log(
-            (1 - MISSING) * (1 - WRONG if mark == role else WRONG / 2))) for role in roles]
-        if not i:
-            score = [seen[role] + (model["first"][role] if from_start else 0.0) for role in roles]
-            continue
-        best = [max(roles, key=lambda old: (score[old] + model["next"][old][role], -old)) for role in roles]
-        score = [score[best[role]] + model["next"][best[role]][role] + seen[role] for role in roles]
+def transitions(model: dict) -> tuple[dict, dict]:
+    """Scores of each role of a line given the role before it, by ``(marked, looks)``: inside a transcript, and at its start.
+
+    One tuple for each role of the line holds the scores by role before.  Scores
+    are whole numbers, so that sums do not depend on the order of adding.
+    """
+    inside, start = {}, {}
+    for mark in (None, 0, 1, 2):
+        for look in range(8):
+            seen = [model["looks"][role][look] + log(MISSING if mark is None else (1 - MISSING) * (
+                1 - WRONG if mark == role else WRONG / 2)) for role in range(3)]
+            inside[mark, look] = [tuple(round(SCALE * (model["next"][old][role] + seen[role])) for old in range(3)) for role in range(3)]
+            start[mark, look] = [(round(SCALE * (model["first"][role] + seen[role])),) * 3 for role in range(3)]
+    return inside, start
+
+
+def best_paths(seen: list[tuple], steps: tuple[dict, dict], entry: int) -> tuple[list[int], list[tuple]]:
+    """Viterbi scores of each last role, and for each line the best role before it by its own role.
+
+    ``entry`` is the role of the line before, or ``START`` where the transcript starts.
+    """
+    inside, start = steps
+    a, b, c = (0 if role == max(entry, 0) else NEVER for role in range(3))
+    back = []
+    for i, key in enumerate(seen):
+        score, best = [], []
+        for x, y, z in (start if entry == START and not i else inside)[key]:
+            x, y, z = x + a, y + b, z + c
+            old = 0 if x >= y and x >= z else 1 if y >= z else 2
+            score.append((x, y, z)[old])
+            best.append(old)
+        a, b, c = score
         back.append(best)
-    if not score:
-        return []
-    path = [max(roles, key=lambda role: (score[role], -role))]
-    for best in reversed(back):
+    return [a, b, c], back
+
+
+def trace(back: list[tuple], last: int) -> list[int]:
+    """The roles of a best path that ends in ``last``."""
+    path = [last]
+    for best in reversed(back[1:]):
         path.append(best[path[-1]])
     return path[::-1]
 
 
-def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 64) -> DataFrame:
+def summary(seen: list[tuple], steps: tuple[dict, dict]) -> list[int]:
+    """What joining the pieces of a transcript needs of one piece: for each entry (three roles, then ``START``) and
+    last role the best score, the rank of its path among equal scores, and the first role of that path."""
+    found = {}
+    for entry in (0, 1, 2, START):
+        score, back = best_paths(seen, steps, entry)
+        for last in range(3):
+            found[entry, last] = score[last], trace(back, last)
+    ranks = {last: sorted(range(3), key=lambda entry: (found[entry, last][1][::-1], entry)) for last in range(3)}
+    return [value for (entry, last), (score, path) in found.items()
+            for value in (score, ranks[last].index(entry) if entry != START else 0, path[0])]
+
+
+def join_pieces(pieces: list[list[int]]) -> list[tuple[int, int, int]]:
+    """For each piece of one transcript, from their summaries: the role before it, its last role, and the role after it.
+
+    These are the roles on the best path through the whole transcript; ``START`` stands for no role.
+    """
+    def part(piece, entry, last):
+        at = 9 * (entry if entry != START else 3) + 3 * last
+        return piece[at:at + 3]
+
+    scores = [[part(pieces[0], START, last)[0] for last in range(3)]]
+    for piece in pieces[1:]:
+        scores.append([max(scores[-1][entry] + part(piece, entry, last)[0] for entry in range(3)) for last in range(3)])
+    last, after, found = max(range(3), key=lambda role: (scores[-1][role], -role)), START, []
+    for i in range(len(pieces) - 1, -1, -1):
+        entry = START if not i else max(range(3), key=lambda role: (
+            scores[i - 1][role] + part(pieces[i], role, last)[0], -part(pieces[i], role, last)[1]))
+        found.append((entry, last, after))
+        after, last = part(pieces[i], entry, last)[2], entry
+    return found[::-1]
+
+
+def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 1) -> DataFrame:
     """Recover the role of every line and render it: ``conv_id, turn, role, rendered``.
 
     ``lines`` has ``conv_id``, ``turn`` (order), ``role`` (the speaker marker as
@@ -99,8 +159,11 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 64) -> DataFr
     empty; lines of equal ``turn`` are ordered by marker and a hash of their
     text; lines without ``conv_id`` form one transcript.
 
-    All lines are numbered in order and decoded in chunks of ``chunk`` lines that
-    see ``margin`` more (at least one) on either side, so a transcript of any length is spread over tasks.
+    All lines are numbered in order and decoded in chunks of ``chunk`` lines, so
+    a transcript of any length is spread over tasks.  The best scores through
+    each piece of a transcript are joined first, which gives the roles at both
+    ends of each piece, so the result is that of decoding the transcript whole.
+    For counting who follows whom, a chunk sees ``margin`` lines before it; one is enough.
     """
     raw = lines.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -109,36 +172,63 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 64) -> DataFr
 
     pattern = "(?i)" + _MARKER
     inside = F.when(F.col("role").isNull(), F.nullif(F.regexp_extract("text", pattern, 1), F.lit("")))
-    at, margin = F.col("line") - 1, max(1, margin)
-    chunks = F.array_distinct(F.transform(F.array(at - margin, at, at + margin), lambda x: F.greatest(
-        F.lit(0), F.floor(x / chunk)).cast("long")))
+    at = F.col("line") - 1
+    own = F.floor(at / chunk).cast("long")
     dealt = numbered.select(
         "line", "conv_id", "turn", F.coalesce(marked_role(F.col("role")), marked_role(inside)).alias("marked"),
         F.when(inside.isNotNull(), F.regexp_replace("text", pattern, "")).otherwise(F.col("text")).alias("text"),
-        F.explode(chunks).alias("part")).withColumn("looks", _looks(F.col("text")))
+        own.alias("part")).withColumn("looks", _looks(F.col("text")))
 
-    before = Window.partitionBy("part").orderBy("line")  # at most chunk + 2 * margin lines
+    seen_by = F.array_distinct(F.array(own, F.floor((at + max(1, margin)) / chunk).cast("long")))
+    before = Window.partitionBy("part").orderBy("line")  # at most chunk + margin lines
     first = (F.col("line") == 1) | ~F.lag("conv_id").over(before).eqNullSafe(F.col("conv_id"))
-    pairs = dealt.select("line", "part", "marked", "looks", first.alias("first"), F.lag("marked").over(before).alias("last"))
-    model = fit_roles(pairs.filter(F.floor(at / chunk) == F.col("part")).withColumn("before", F.when(~F.col("first"), F.col("last"))))
+    pairs = dealt.select("line", "conv_id", "marked", "looks", F.explode(seen_by).alias("part")).select(
+        "line", "part", "marked", "looks", first.alias("first"), F.lag("marked").over(before).alias("last"))
+    steps = transitions(fit_roles(pairs.filter(own == F.col("part")).withColumn(
+        "before", F.when(~F.col("first"), F.col("last")))))
 
-    def decode(part):
+    def transcripts(part, *columns):
+        rows = sorted(zip(*(part[c].to_pylist() for c in ("line", "conv_id", "marked", "looks", *columns))), key=lambda row: row[0])
+        return [(conv_id, list(found)) for conv_id, found in groupby(rows, key=lambda row: row[1])]
+
+    def columns_of(rows, width):
         import numpy as np
 
-        rows = sorted(zip(*(part[c].to_pylist() for c in ("line", "conv_id", "turn", "marked", "looks", "text"))),
-                      key=lambda row: row[0])
-        number, found = part["part"][0].as_py(), []
-        for _, transcript in groupby(rows, key=lambda row: row[1]):
-            seen = list(transcript)
-            from_start = seen[0][0] == 1 or seen[0] is not rows[0]
-            path = most_likely_roles([row[3] for row in seen], [row[4] for row in seen], model, from_start)
-            starts = [i == 0 or seen[i][3] is not None or path[i] != path[i - 1] for i in range(len(seen))] + [True]
-            for i, (line, conv_id, turn, _, _, text) in enumerate(seen):
-                if (line - 1) // chunk == number:  # the others only give context
-                    begin = f"<|im_start|>{ROLES[path[i]]}\n" if starts[i] else "\n"
-                    found.append((conv_id, turn, ROLES[path[i]], begin + text + ("<|im_end|>\n" if starts[i + 1] else "")))
-        columns = list(zip(*found)) or [()] * 4
-        return tuple(np.fromiter(column, object, len(column)) for column in columns)
+        return tuple(np.fromiter(column, object, len(column)) for column in (list(zip(*rows)) or [()] * width))
+
+    def summarise(part):
+        pieces = transcripts(part)  # only the first and the last may go on in other chunks
+        return columns_of([(part["part"][0].as_py(), place, conv_id, summary([row[2:4] for row in rows], steps), rows[0][2] is not None)
+                           for place, (conv_id, rows) in enumerate(pieces[:1] + pieces[1:][-1:])], 5)
+
+    def connect(part):
+        pieces, found = defaultdict(list), []
+        for conv_id, *piece in zip(*(part[c].to_pylist() for c in ("conv_id", "chunk", "place", "summary", "opens"))):
+            pieces[conv_id].append(piece)
+        for group in pieces.values():
+            group.sort(key=lambda piece: piece[0])
+            opens = [piece[3] for piece in group[1:]] + [True]
+            for (chunk_number, place, *_), (entry, last, after), next_opens in zip(group, join_pieces([p[2] for p in group]), opens):
+                found.append((chunk_number, place, entry, last, next_opens or after != last))
+        return columns_of(found, 5)
+
+    def decode(part):
+        pieces, found = transcripts(part, "turn", "text"), []
+        ends = {end["place"]: (end["entry"], end["last"], end["closed"]) for end in part["ends"][0].as_py()}
+        for i, (conv_id, rows) in enumerate(pieces):
+            entry, last, closed = ends[0] if not i else ends[1] if i + 1 == len(pieces) else (START, None, True)
+            score, back = best_paths([row[2:4] for row in rows], steps, entry)
+            path = trace(back, max(range(3), key=lambda role: (score[role], -role)) if last is None else last)
+            starts = [row[2] is not None or role != old for row, role, old in zip(rows, path, [entry, *path])] + [closed]
+            for (_, _, _, _, turn, text), role, begins, ends_here in zip(rows, path, starts, starts[1:]):
+                begin = f"<|im_start|>{ROLES[role]}\n" if begins else "\n"
+                found.append((conv_id, turn, ROLES[role], begin + text + ("<|im_end|>\n" if ends_here else "")))
+        return columns_of(found, 4)
 
     kind = lines.schema["conv_id"].dataType.simpleString()
-    return map_parts(dealt, decode, f"conv_id {kind}, turn long, role string, rendered string")
+    pieces = map_parts(dealt.drop("turn", "text"), summarise,
+                       f"chunk long, place int, conv_id {kind}, summary array<long>, opens boolean")
+    ends = map_parts(pieces.withColumn("part", F.xxhash64("conv_id")), connect,
+                     "part long, place int, entry int, last int, closed boolean")
+    ends = ends.groupBy("part").agg(F.collect_list(F.struct("place", "entry", "last", "closed")).alias("ends"))  # two at most
+    return map_parts(dealt.join(ends, "part"), decode, f"conv_id {kind}, turn long, role string, rendered string")

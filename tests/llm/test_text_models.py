@@ -87,6 +87,21 @@ def test_one_long_transcript_is_spread_over_chunks(spark):
     assert "".join(r.rendered for r in rows).count("<|im_start|>") == n
 
 
+def test_speakers_named_only_at_the_start_of_a_transcript(spark):
+    # Made-up transcripts: only the first two lines name their speaker.
+    lines = spark.range(1800).select(
+        F.floor(F.col("id") / 600).alias("conv_id"), (F.col("id") % 600).alias("turn"), F.when(F.col("id") % 600 < 2, F.when(
+            F.col("id") % 2 == 0, "assistant").otherwise("user")).alias("role"), F.lit("Yes").alias("text"))
+    known = spark.range(400).select(F.lit(9).alias("conv_id"), F.col("id").alias("turn"), F.when(
+        F.col("id") % 2 == 0, "assistant").otherwise("user").alias("role"), F.lit("Yes").alias("text"))
+    lines = lines.union(known)
+    rows = format_turns(lines, chunk=70).orderBy("conv_id", "turn").collect()
+    assert [r.role for r in rows] == ["assistant", "user"] * 1100
+    assert rows == format_turns(lines, chunk=5000).orderBy("conv_id", "turn").collect()
+    rendered = "".join(r.rendered for r in rows)
+    assert rendered.count("<|im_start|>") == rendered.count("<|im_end|>") == 2200
+
+
 def test_repeated_lines_are_all_rendered(spark):
     lines = spark.createDataFrame([(1, 0, "user", "Hi")] * 300, "conv_id long, turn int, role string, text string")
     assert format_turns(lines, chunk=64, margin=4).count() == 300
