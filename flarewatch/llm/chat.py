@@ -42,22 +42,26 @@ def marked_role(name: Column) -> Column:
     return role
 
 
-def _looks(text: Column) -> Column:
-    """Class of a line's text: whether it asks, has several paragraphs, and is long."""
-    asks = F.coalesce(text.rlike(r"[?？]\s*$"), F.lit(False)).cast("int")
-    split = F.coalesce(text.contains("\n"), F.lit(False)).cast("int")
-    long = F.coalesce(F.length(text) > 400, F.lit(False)).cast("int")
-    return asks + 2 * split + 4 * long
+def _looks(text: Column, followed: Column) -> Column:
+    """Class of a line: whether it asks, is ``followed`` by more lines of its turn, and is long."""
+    asks = text.rlike(r"[?？]\s*$").cast("int")
+    return asks + 2 * followed.cast("int") + 4 * (F.length(text) > 400).cast("int")
 
 
 def fit_roles(lines: DataFrame) -> dict:
     """Log probabilities of first roles, next roles and looks, each count plus one, over all ``lines``.
 
-    ``before`` is the marked role of the line before, and null where ``first``.
+    ``before`` is the marked role of the turn before, and null where ``first``.
+    ``inner`` lines follow another line of the same text; ``begins`` is the share
+    of those without a marker that begin a turn, half at most.
     """
-    follows, seen = Counter(), Counter()
-    counts = lines.filter("marked IS NOT NULL").groupBy("first", "before", "marked", "looks").count()
-    for row in counts.collect():  # at most 120 rows
+    follows, seen, inner = Counter(), Counter(), Counter()
+    counts = lines.filter("marked IS NOT NULL OR inner").groupBy("first", "before", "marked", "looks", "inner").count()
+    for row in counts.collect():  # at most 512 rows
+        inner[row.marked is not None] += row["count"] * row.inner
+        if row.marked is None:
+            seen[None, row.looks] += row["count"]
+            continue
         seen[row.marked, row.looks] += row["count"]
         if row.first or row.before is not None:
             follows[row.before, row.marked] += row["count"]
@@ -67,13 +71,15 @@ def fit_roles(lines: DataFrame) -> dict:
         return [log(n / sum(row)) for n in row]
 
     return {"first": chances(follows, None, 3), "next": [chances(follows, role, 3) for role in range(3)],
-            "looks": [chances(seen, role, 8) for role in range(3)]}
+            "looks": [chances(seen, role, 8) for role in range(3)], "inner": chances(seen, None, 8),
+            "begins": min(0.5, inner[True] * MISSING / (1 - MISSING) / max(1, inner[False]))}
 
 
 def transitions(model: dict) -> tuple[dict, dict]:
-    """Scores of each role of a line given the role before it, by ``(marked, looks)``: inside a transcript, and at its start.
+    """Scores of each role of a line given the role before it, by ``(marked, looks, inner)``: inside a transcript, and at its start.
 
-    One tuple for each role of the line holds the scores by role before.  Scores
+    An inner line without a marker goes on with its turn or begins one whose
+    marker is missing.  One tuple for each role of the line holds the scores by role before.  Scores
     are whole numbers, so that sums do not depend on the order of adding.
     """
     inside, start = {}, {}
@@ -81,8 +87,14 @@ def transitions(model: dict) -> tuple[dict, dict]:
         for look in range(8):
             seen = [model["looks"][role][look] + log(MISSING if mark is None else (1 - MISSING) * (
                 1 - WRONG if mark == role else WRONG / 2)) for role in range(3)]
-            inside[mark, look] = [tuple(round(SCALE * (model["next"][old][role] + seen[role])) for old in range(3)) for role in range(3)]
-            start[mark, look] = [(round(SCALE * (model["first"][role] + seen[role])),) * 3 for role in range(3)]
+            turn = [[round(SCALE * (model["next"][old][role] + seen[role])) for old in range(3)] for role in range(3)]
+            inside[mark, look, False] = inside[mark, look, True] = turn
+            if mark is None:
+                share = model["begins"]
+                stays = round(SCALE * (log(1 - share) + model["inner"][look]))
+                inside[mark, look, True] = [[max(stays if old == role else NEVER, score + round(SCALE * log(share / MISSING)) if share else NEVER)
+                                             for old, score in enumerate(scores)] for role, scores in enumerate(turn)]
+            start[mark, look, False] = [(round(SCALE * (model["first"][role] + seen[role])),) * 3 for role in range(3)]
     return inside, start
 
 
@@ -149,47 +161,57 @@ def join_pieces(pieces: list[list[int]]) -> list[tuple[int, int, int]]:
 
 
 def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 1) -> DataFrame:
-    """Recover the role of every line and render it: ``conv_id, turn, role, rendered``.
+    """Recover the role of every line and render it: ``conv_id, turn, line, role, rendered``.
 
     ``lines`` has ``conv_id``, ``turn`` (order), ``role`` (the speaker marker as
-    logged, or null) and ``text``; a line without a marker may carry one at the
-    start of its text, which is then taken off.  A line without any marker that
-    has the role of the line before continues its turn.  The rendered lines of a
-    transcript, one after another, are its canonical form.  Null texts are
+    logged, or null) and ``text``.  A text without a marker may be a transcript
+    itself: each of its lines may carry a marker, which is then taken off, and
+    each turn in it gives a row, where ``line`` counts the lines of the text
+    before it.  A line without any marker that has the role of the line before
+    continues its turn.  The rendered rows of a transcript, one after another,
+    are its canonical form.  Null texts are
     empty; lines of equal ``turn`` are ordered by marker and a hash of their
     text; lines without ``conv_id`` form one transcript.
 
-    All lines are numbered in order and decoded in chunks of ``chunk`` lines, so
+    All rows are numbered in order and decoded in chunks of ``chunk`` rows, so
     a transcript of any length is spread over tasks.  The best scores through
     each piece of a transcript are joined first, which gives the roles at both
     ends of each piece, so the result is that of decoding the transcript whole.
-    For counting who follows whom, a chunk sees ``margin`` lines before it; one is enough.
+    For counting who follows whom, a chunk sees ``margin`` rows before it; one is enough.
     """
     raw = lines.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     raw = raw.withColumn("text_key", F.xxhash64("text")).withColumn("copy", F.monotonically_increasing_id())
-    numbered = with_positions(raw, ["conv_id", "turn", "role", "text_key", "copy"], "line")
+    numbered = with_positions(raw, ["conv_id", "turn", "role", "text_key", "copy"], "row")
 
     pattern = "(?i)" + _MARKER
-    inside = F.when(F.col("role").isNull(), F.nullif(F.regexp_extract("text", pattern, 1), F.lit("")))
-    at = F.col("line") - 1
+    at, open_text = F.col("row") - 1, F.col("role").isNull()
     own = F.floor(at / chunk).cast("long")
-    dealt = numbered.select(
-        "line", "conv_id", "turn", F.coalesce(marked_role(F.col("role")), marked_role(inside)).alias("marked"),
-        F.when(inside.isNotNull(), F.regexp_replace("text", pattern, "")).otherwise(F.col("text")).alias("text"),
-        own.alias("part")).withColumn("looks", _looks(F.col("text")))
+    texts = F.when(open_text, F.split(F.regexp_replace("text", rf"(?i)^\s+(?={_MARKER[1:]})", ""), "\n", -1)).otherwise(F.array("text"))
+    split = numbered.withColumn("texts", texts).select("row", "conv_id", "turn", "role", F.posexplode(F.transform(
+        "texts", lambda text, i: F.struct(text.alias("text"), F.get("texts", i + 1).alias("next")))).alias("line", "found"))
+    text = F.col("found.text")
+    inside = F.when(open_text, F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")))
+    followed = F.when(open_text, F.coalesce(~F.col("found.next").rlike(pattern), F.lit(False))).otherwise(text.contains("\n"))
+    dealt = split.select(
+        "row", "line", "conv_id", "turn", F.coalesce(marked_role(F.col("role")), marked_role(inside)).alias("marked"),
+        F.when(inside.isNotNull(), F.regexp_replace(text, pattern, "")).otherwise(text).alias("text"),
+        followed.alias("followed"), (F.col("line") > 0).alias("inner"), own.alias("part"))
+    dealt = dealt.withColumn("looks", _looks(F.substring_index("text", "\n", 1), F.col("followed"))).drop("followed")
 
     seen_by = F.array_distinct(F.array(own, F.floor((at + max(1, margin)) / chunk).cast("long")))
-    before = Window.partitionBy("part").orderBy("line")  # at most chunk + margin lines
-    first = (F.col("line") == 1) | ~F.lag("conv_id").over(before).eqNullSafe(F.col("conv_id"))
-    pairs = dealt.select("line", "conv_id", "marked", "looks", F.explode(seen_by).alias("part")).select(
-        "line", "part", "marked", "looks", first.alias("first"), F.lag("marked").over(before).alias("last"))
-    steps = transitions(fit_roles(pairs.filter(own == F.col("part")).withColumn(
-        "before", F.when(~F.col("first"), F.col("last")))))
+    before = Window.partitionBy("part").orderBy("row", "line").rowsBetween(Window.unboundedPreceding, -1)  # chunk + margin rows
+    begins = F.when(~F.col("inner") | F.col("marked").isNotNull(), F.struct("conv_id", "marked"))
+    pairs = dealt.drop("turn", "text").withColumn("part", F.explode(seen_by)).withColumn(
+        "last", F.last(begins, ignorenulls=True).over(before)).filter(own == F.col("part"))
+    first = F.col("last").isNull() | ~F.col("last.conv_id").eqNullSafe(F.col("conv_id"))
+    steps = transitions(fit_roles(pairs.withColumn("first", first).withColumn(
+        "before", F.when(~F.col("first") & (~F.col("inner") | F.col("marked").isNotNull()), F.col("last.marked")))))
 
     def transcripts(part, *columns):
-        rows = sorted(zip(*(part[c].to_pylist() for c in ("line", "conv_id", "marked", "looks", *columns))), key=lambda row: row[0])
-        return [(conv_id, list(found)) for conv_id, found in groupby(rows, key=lambda row: row[1])]
+        rows = sorted(zip(*(part[c].to_pylist() for c in ("row", "line", "conv_id", "marked", "looks", "inner", *columns))),
+                      key=lambda row: row[:2])
+        return [(conv_id, list(found)) for conv_id, found in groupby(rows, key=lambda row: row[2])]
 
     def columns_of(rows, width):
         import numpy as np
@@ -198,7 +220,7 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 1) -> DataFra
 
     def summarise(part):
         pieces = transcripts(part)  # only the first and the last may go on in other chunks
-        return columns_of([(part["part"][0].as_py(), place, conv_id, summary([row[2:4] for row in rows], steps), rows[0][2] is not None)
+        return columns_of([(part["part"][0].as_py(), place, conv_id, summary([row[3:6] for row in rows], steps), rows[0][3] is not None)
                            for place, (conv_id, rows) in enumerate(pieces[:1] + pieces[1:][-1:])], 5)
 
     def connect(part):
@@ -217,13 +239,19 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 1) -> DataFra
         ends = {end["place"]: (end["entry"], end["last"], end["closed"]) for end in part["ends"][0].as_py()}
         for i, (conv_id, rows) in enumerate(pieces):
             entry, last, closed = ends[0] if not i else ends[1] if i + 1 == len(pieces) else (START, None, True)
-            score, back = best_paths([row[2:4] for row in rows], steps, entry)
+            score, back = best_paths([row[3:6] for row in rows], steps, entry)
             path = trace(back, max(range(3), key=lambda role: (score[role], -role)) if last is None else last)
-            starts = [row[2] is not None or role != old for row, role, old in zip(rows, path, [entry, *path])] + [closed]
-            for (_, _, _, _, turn, text), role, begins, ends_here in zip(rows, path, starts, starts[1:]):
-                begin = f"<|im_start|>{ROLES[role]}\n" if begins else "\n"
-                found.append((conv_id, turn, ROLES[role], begin + text + ("<|im_end|>\n" if ends_here else "")))
-        return columns_of(found, 4)
+            starts = [row[3] is not None or role != old for row, role, old in zip(rows, path, [entry, *path])] + [closed]
+            last_row = None
+            for (row, line, _, _, _, _, turn, text), role, begins, ends_here in zip(rows, path, starts, starts[1:]):
+                if begins or row != last_row:
+                    found.append((conv_id, turn, line, ROLES[role], []))
+                    found[-1][-1].append(f"<|im_start|>{ROLES[role]}\n" if begins else "\n")
+                elif not bare:
+                    found[-1][-1].append("\n")
+                found[-1][-1].append(text + ("<|im_end|>\n" if ends_here else ""))
+                last_row, bare = row, begins and not text  # a marker may have a line of its own
+        return columns_of([(*row, "".join(rendered)) for *row, rendered in found], 5)
 
     kind = lines.schema["conv_id"].dataType.simpleString()
     pieces = map_parts(dealt.drop("turn", "text"), summarise,
@@ -231,4 +259,4 @@ def format_turns(lines: DataFrame, chunk: int = 512, margin: int = 1) -> DataFra
     ends = map_parts(pieces.withColumn("part", F.xxhash64("conv_id")), connect,
                      "part long, place int, entry int, last int, closed boolean")
     ends = ends.groupBy("part").agg(F.collect_list(F.struct("place", "entry", "last", "closed")).alias("ends"))  # two at most
-    return map_parts(dealt.join(ends, "part"), decode, f"conv_id {kind}, turn long, role string, rendered string")
+    return map_parts(dealt.join(ends, "part"), decode, f"conv_id {kind}, turn long, line int, role string, rendered string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flarewatch.llm.chat import format_turns
+from flarewatch.llm.chat import format_turns, marked_role
 from flarewatch.llm.decontamination import find_benchmark_text
 from flarewatch.llm.embedding_dedup import near_duplicate_vectors
 from flarewatch.llm.html_text import extract_text
@@ -77,8 +77,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovered role and canonical form of every line of the logged conversations."""
-    return format_turns(read_table(spark, data_dir, "conversations"))
+    """Recovered role and canonical form of every turn of the logged conversations, read as plain transcripts.
+
+    Speakers are named in the text only, and a tenth of the turns name none; the column ``role`` of the table is not
+    passed on, so it tells how many roles are recovered.
+    """
+    turns = read_table(spark, data_dir, "conversations")
+    named = marked_role(F.col("role")).isNotNull() & (F.pmod(F.xxhash64("conv_id", "turn"), F.lit(10)) != 0)
+    text = F.when(named, F.concat("role", F.lit(": "), F.coalesce("text", F.lit("")))).otherwise(F.col("text"))
+    return format_turns(turns.withColumn("text", text).withColumn("role", F.lit(None).cast("string")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
