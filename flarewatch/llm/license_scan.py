@@ -5,15 +5,17 @@ longest run of anchors in the same order in both is kept, and the gaps between
 them are aligned in the same way, where words may be unique that are not so in
 the whole.  Coverage is the share of the template's words that found a partner.
 
-Only stretches of text around a template's rarest words are aligned, so a
-notice is found anywhere in a text of any length, and as often as it occurs.
+Every stretch of text that holds enough of a template's words is aligned from
+each word that a notice can start with, and the search goes on after a notice,
+so it is found anywhere in a text of any length, and as often as it occurs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,7 +35,6 @@ NOTICES = {
     "BSD-text": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met""",
 }
-SEEDS = 3
 
 
 def longest_increasing(values: Sequence[int]) -> list[int]:
@@ -79,28 +80,51 @@ def align(text: Sequence[bytes], template: Sequence[bytes]) -> list[tuple[int, i
     return sorted(pairs)
 
 
+def dense_starts(words: Sequence[bytes], template: Sequence[bytes], reach: int, least: int) -> Iterator[int]:
+    """Starts of all stretches of ``reach`` words that share ``least`` words with the template, in any order."""
+    missing, held = Counter(template), 0
+    for end in range(len(words) + reach - 1):
+        if end < len(words) and words[end] in missing:
+            held += missing[words[end]] > 0
+            missing[words[end]] -= 1
+        start = end - reach + 1
+        if start >= 0:
+            if held >= least:
+                yield start
+            if words[start] in missing:
+                missing[words[start]] += 1
+                held -= missing[words[start]] > 0
+
+
 def find_notices(words: Sequence[bytes], notices: Mapping[str, Sequence[bytes]], coverage: float) -> list[tuple]:
     """``(notice, coverage, first word, one past the last word)`` of each place that reaches ``coverage``."""
-    found, known, places = [], set(words), None
+    found, known = [], set(words)
+
+    def aligned(start: int) -> list[tuple[int, int]]:
+        pairs: list[tuple[int, int]] = []
+        while True:  # once more from the first word that matched, since the stretch may have ended too early
+            now = [(start + i, j) for i, j in align(words[start:start + reach], template)]
+            if len(now) <= len(pairs):
+                return pairs
+            pairs, start = now, now[0][0]
+
     for name, template in notices.items():
-        if sum(word in known for word in template) < coverage * len(template):
+        least = max(1, ceil(coverage * len(template) - 1e-9))
+        if len(words) < least or sum(word in known for word in template) < least:
             continue
-        if places is None:
-            places = defaultdict(list)
-            for i, word in enumerate(words):
-                places[word].append(i)
-        counts = Counter(template)
-        seeds = sorted((len(places[word]), j) for j, word in enumerate(template) if counts[word] == 1 and word in known)
-        slack, best = len(template) // 4 + 2, []
-        for start in sorted({i - j for _, j in seeds[:SEEDS] for i in places[template[j]]}):
-            first = max(0, start - slack)
-            pairs = align(words[first:start + len(template) + slack], template)
-            share = len(pairs) / len(template)
-            if share >= coverage:
-                best.append((name, share, first + pairs[0][0], first + pairs[-1][0] + 1))
-        for place in sorted(best, key=lambda x: (-x[1], x[3] - x[2], x[2])):
-            if all(place[3] <= other[2] or place[2] >= other[3] for other in found if other[0] == name):
-                found.append(place)
+        reach, after = len(template) + len(template) // 4 + 2, 0
+        first_words = set(template[:len(template) - least + 1])
+        for start in dense_starts(words, template, reach, least):
+            if start < after or words[start] not in first_words:
+                continue
+            pairs = aligned(start)
+            if len(pairs) < least:
+                continue
+            if len(pairs) < len(template):  # a better copy may start inside
+                heads = [i for i in range(pairs[0][0] + 1, pairs[-1][0]) if words[i:i + 2] == template[:2]]
+                pairs = max([pairs, *map(aligned, heads)], key=len)
+            after = pairs[-1][0] + 1
+            found.append((name, len(pairs) / len(template), pairs[0][0], after))
     return sorted(found, key=lambda x: (x[2], x[0]))
 
 

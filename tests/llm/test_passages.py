@@ -5,7 +5,7 @@ import random
 import pytest
 
 from flarewatch.llm.decontamination import find_benchmark_text, without_benchmark_text, words_of
-from flarewatch.llm.license_scan import align, scan_licenses
+from flarewatch.llm.license_scan import align, find_notices, scan_licenses
 from flarewatch.llm.suffix_dedup import front_code, front_decode, merge_runs, remove_repeated_passages
 
 
@@ -102,6 +102,14 @@ def test_license_notices(spark):
         (6, "GPL-3.0", "This work is licensed under the GNU General Public License version 3")]
 
 
+def test_every_copy_of_a_notice_is_found():
+    notice = b"permission is hereby granted free of charge to any person obtaining a copy of this software to deal in it".split()
+    cut = [word for word in notice if word not in (b"hereby", b"charge", b"obtaining")]
+    assert [x[1:] for x in find_notices([*notice, b"and", *cut], {"x": notice}, 0.85)] == [(1.0, 0, 20), (17 / 20, 21, 38)]
+    line = b"released under the mit license".split()
+    assert [x[2:] for x in find_notices(line * 4, {"x": line}, 0.85)] == [(0, 5), (5, 10), (10, 15), (15, 20)]
+
+
 def test_alignment_is_increasing_and_equal():
     draw = random.Random(6)
     for _ in range(200):
