@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flarewatch.llm.decontamination import find_benchmark_text
-from flarewatch.llm.ngram_join import near_duplicates
+from flarewatch.llm.ngram_join import linked_texts
 from flarewatch.llm.quality import score_documents
 from flarewatch.llm.queries import packed_pieces
 from flarewatch.llm.suffix_dedup import remove_repeated_passages
@@ -24,11 +24,17 @@ def keep_accepted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    """Keep one row of each group of near duplicates: that with the smallest id, and of its texts the smallest hash."""
+    key = ["doc_id", "text_hash"]
+    texts = linked_texts(docs).filter("component IS NOT NULL").groupBy("component", *key).agg(F.count("*").alias("copies"))
+    smallest = texts.groupBy("component").agg(F.min(F.struct(*key)).alias("smallest"))
+    first = F.struct(*key) == F.col("smallest")
     folder = new_run_dir(spark, "dropped-duplicates")
-    dropped.write.parquet(folder)
-    return docs.join(spark.read.parquet(folder), "doc_id", "left_anti").select(*docs.columns)
+    texts.join(smallest, "component").filter(~first | (F.col("copies") > 1)).select(*key, first.alias("first")).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    repeated = hashed.join(found.filter("first"), key, "left_semi").groupBy(*key).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return hashed.join(found, key, "left_anti").select(*docs.columns).union(repeated.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -191,6 +191,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tol
     rows without an id link with nothing.  Rows that repeat the id and text of a
     kept row are kept too.
     """
+    return linked_texts(docs, threshold, words, tolerance, part_rows).drop("text_hash", "component")
+
+
+def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-5,
+                 part_rows: int = 1500) -> DataFrame:
+    """``near_duplicates`` with the ``text_hash`` of each row and the ``component`` that names its group.
+
+    Groups of different texts may share a ``class_id`` where an id repeats, but
+    never a ``component``, which is null for rows that link with nothing by rule.
+    """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     id_type = docs.schema["doc_id"].dataType
@@ -223,8 +233,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tol
     named = nodes.join(links, "node", "left").join(classes, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first").alias("class_id"))
-    named = named.join(smallest, "component").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = signed.select("doc_id", "node").join(named, "node", "left")
+    named = named.join(smallest, "component").select("node", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = signed.select("doc_id", "text_hash", "node").join(named, "node", "left")
     class_id = F.coalesce("class_id", "doc_id")
     return found.select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                        F.coalesce(class_id.eqNullSafe(F.col("doc_id")), F.lit(True)).alias("kept"))
+                        F.coalesce(class_id.eqNullSafe(F.col("doc_id")), F.lit(True)).alias("kept"), "text_hash", "component")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from flarewatch.llm.decontamination import words_of
 from flarewatch.llm.embedding_dedup import near_duplicate_vectors
 from flarewatch.llm.linkage import components
@@ -98,3 +99,11 @@ def test_components_of_a_long_chain(spark):
     links = [*zip(chain, chain[1:]), (100, 101), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(40)}, 100: 100, 101: 100}
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    copied, clean = "one two three four five six seven eight", "a text that no other document holds at all"
+    rows = [(1, copied), (2, copied), (2, clean), (3, "nine ten"), (3, "nine ten"), (4, "nine ten"), (5, None), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, copied), (2, clean), (3, "nine ten"), (5, None), (None, copied)], key=str)
