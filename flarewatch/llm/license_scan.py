@@ -12,29 +12,57 @@ so it is found anywhere in a text of any length, and as often as it occurs.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from math import ceil
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from flarewatch.llm.decontamination import character_spans, words_of, NORMAL
 
-# Wording of common license notices, by SPDX identifier.
+_GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} General Public
+    License as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.
+    This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} General Public License for more details."""
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+# Wording of common license notices, by SPDX identifier; whole texts and file headers have a suffix.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "MIT": "Released under the MIT License.",
-    "MIT-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so""",
-    "BSD-text": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met""",
-}
+    "Apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
+    "GPL-2.0-header": _GNU.format("program", "", "2"),
+    "GPL-3.0-header": _GNU.format("program", "", "3"),
+    "LGPL-2.1-header": _GNU.format("library", "Lesser", "2.1"),
+    "LGPL-3.0-header": _GNU.format("library", "Lesser", "3"),
+    "MPL-2.0-header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "CC-BY-4.0-header": _CC.format("Attribution"),
+    "CC-BY-SA-4.0-header": _CC.format("Attribution-ShareAlike"),
+    "CC-BY-NC-4.0-header": _CC.format("Attribution-NonCommercial"),
+} | {f"{path.stem}-text": path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+_ID = r"\(*[\w-]+(?:\.[\w-]+)*\+?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+
+
+def tagged_licenses(text: str) -> list[tuple[str, float, int, int]]:
+    """``(license, 1.0, start, end)`` of each license that an SPDX line names; exceptions after WITH are none."""
+    return [(name.strip("()"), 1.0, *line.span()) for line in _SPDX.finditer(text)
+            for name in re.split(r"\s+(?:AND|OR)\s+", re.sub(r"(?i)\s+WITH\s+[^\s()]+", "", line[1]), flags=re.I)]
 
 
 def longest_increasing(values: Sequence[int]) -> list[int]:
@@ -97,7 +125,11 @@ def dense_starts(words: Sequence[bytes], template: Sequence[bytes], reach: int,
 
 
 def find_notices(words: Sequence[bytes], notices: Mapping[str, Sequence[bytes]], coverage: float) -> list[tuple]:
-    """``(notice, coverage, first word, one past the last word)`` of each place that reaches ``coverage``."""
+    """``(notice, coverage, first word, one past the last word)`` of each place that reaches ``coverage``.
+
+    Wordings of different licenses are much alike: of those that overlap, the one with most words found is reported,
+    and among equals the one that is covered best.
+    """
     found, known = [], set(words)
 
     def aligned(start: int) -> list[tuple[int, int]]:
@@ -125,13 +157,18 @@ def find_notices(words: Sequence[bytes], notices: Mapping[str, Sequence[bytes]],
                 pairs = max([pairs, *map(aligned, heads)], key=len)
             after = pairs[-1][0] + 1
             found.append((name, len(pairs) / len(template), pairs[0][0], after))
-    return sorted(found, key=lambda x: (x[2], x[0]))
+    best: list[tuple] = []
+    for place in sorted(found, key=lambda x: (-round(x[1] * len(notices[x[0]])), -x[1], x[2], x[0])):
+        if all(place[3] <= other[2] or place[2] >= other[3] for other in best):
+            best.append(place)
+    return sorted(best, key=lambda x: (x[2], x[0]))
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.85) -> DataFrame:
     """One row for each notice found: ``doc_id, license, coverage, start, end`` (character offsets).
 
     ``notices`` maps names to wordings; case and punctuation do not matter.
+    Licenses named by SPDX lines are reported too.
     Null and empty texts hold no notice; repeated rows report theirs each.
     """
     templates = {name: words_of(text) for name, text in notices.items() if words_of(text)}
@@ -148,6 +185,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverag
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text.as_py()
+                rows += [(doc_id.as_py(), *place) for place in tagged_licenses(text or "")]
                 found = find_notices(words_of(text), templates, coverage)
                 if found:
                     normal = text.encode("utf-8", "surrogatepass").translate(NORMAL)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from flarewatch.llm.decontamination import find_benchmark_text, without_benchmark_text, words_of
-from flarewatch.llm.license_scan import align, find_notices, scan_licenses
+from flarewatch.llm.license_scan import NOTICES, align, find_notices, scan_licenses, tagged_licenses
 from flarewatch.llm.suffix_dedup import front_code, front_decode, merge_runs, remove_repeated_passages
 
 
@@ -110,6 +110,16 @@ def test_every_copy_of_a_notice_is_found():
     assert [x[2:] for x in find_notices(line * 4, {"x": line}, 0.85)] == [(0, 5), (5, 10), (10, 15), (15, 20)]
 
 
+def test_whole_texts_headers_and_tags_of_licenses():
+    templates = {name: words_of(text) for name, text in NOTICES.items()}
+    for name, template in templates.items():
+        assert [x[:2] for x in find_notices([b"x", *template, b"y"], templates, 0.85)] == [(name, 1.0)]
+    half = templates["MIT-text"][:len(templates["MIT-text"]) // 2]
+    assert not find_notices(half, templates, 0.85)
+    tags = tagged_licenses("// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0)\n# SPDX-License-Identifier: ISC.")
+    assert [tag[0] for tag in tags] == ["MIT", "GPL-2.0-only", "ISC"]
+
+
 def test_alignment_is_increasing_and_equal():
     draw = random.Random(6)
     for _ in range(200):
