@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flarewatch.llm.chat import format_turns, marked_role
 from flarewatch.llm.decontamination import find_benchmark_text
 from flarewatch.llm.embedding_dedup import near_duplicate_vectors
 from flarewatch.llm.html_text import extract_text
+from flarewatch.llm.language import detect_languages, fit_languages
 from flarewatch.llm.license_scan import scan_licenses
 from flarewatch.llm.ngram_join import near_duplicates
 from flarewatch.llm.packing import pack_documents
@@ -76,19 +76,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
-def conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovered role and canonical form of every turn of the logged conversations, read as plain transcripts.
-
-    Speakers are named in the text only, and a tenth of the turns name none; the column ``role`` of the table is not
-    passed on, so it tells how many roles are recovered.
-    """
-    turns = read_table(spark, data_dir, "conversations")
-    named = marked_role(F.col("role")).isNotNull() & (F.pmod(F.xxhash64("conv_id", "turn"), F.lit(10)) != 0)
-    text = F.when(named, F.concat("role", F.lit(": "), F.coalesce("text", F.lit("")))).otherwise(F.col("text"))
-    return format_turns(turns.withColumn("text", text).withColumn("role", F.lit(None).cast("string")))
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that a third of them (``held_out``) takes no part in."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1)
+    model = fit_languages(docs.filter(~F.col("held_out")))
+    return detect_languages(docs.select("doc_id", "text", "held_out"), model).drop("text")

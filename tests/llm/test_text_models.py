@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from flarewatch.llm.chat import format_turns
 from flarewatch.llm.html_text import extract_text, main_text
 from flarewatch.llm.quality import score_documents
-from flarewatch.llm.queries import conversation_turns
 from flarewatch.sources.tables import read_table
 
 PROSE = "The cat and the dog were on the mat, and it was a good day for all of them. "
@@ -113,13 +112,6 @@ def test_transcript_in_one_text(spark):
         "<|im_start|>user\nHi?<|im_end|>\n<|im_start|>assistant\nHello.\n\nAll is well.<|im_end|>\n<|im_start|>user\nFine<|im_end|>\n")
 
 
-def test_roles_of_logged_conversations(spark, sf001):
-    logged, found = read_table(spark, sf001, "conversations"), conversation_turns(spark, sf001)
-    assert found.count() == logged.count()
-    both = found.withColumnRenamed("role", "found").join(logged, ["conv_id", "turn"])
-    assert both.agg(F.avg((F.col("role") == F.col("found")).cast("int"))).first()[0] > 0.99
-
-
 def test_repeated_lines_are_all_rendered(spark):
     lines = spark.createDataFrame([(1, 0, "user", "Hi")] * 300, "conv_id long, turn int, role string, text string")
     assert format_turns(lines, chunk=64, margin=4).count() == 300
