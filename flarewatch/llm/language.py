@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flarewatch.sources.tables import new_run_dir
+
 SUBWORD_BYTES = (2, 3, 4, 5)
 UNKNOWN = "und"
 _SPACE = 32
 _BLOCK = 1 << 19  # bytes of text whose subwords are held at once
+_PIECES_OF_TEXT = 8  # that training takes of one text at most, chosen by hash
 
 
 def spelled(text: Column) -> Column:
@@ -168,15 +171,21 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2_000, texts: i
     up to ``pieces`` are learned; a fifth of the texts is kept for calibration.  Rows without ``lang`` or
     letters teach nothing; where none is left, there is no model.
     """
-    order = F.xxhash64("doc_id")
-    known = labelled.filter(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("doc_id", "lang")
-    ranked = known.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
+    known = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+    # Of a language with very many texts, about twice the wanted number is ranked.
+    share = F.least(F.lit(1.0), 2 * texts_per_language / F.col("count"))
+    likely = known.join(known.groupBy("lang").count(), "lang").filter(F.pmod("order", F.lit(1 << 30)) <= share * (1 << 30))
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id")))
     chosen = ranked.filter(F.col("rank") <= texts_per_language).orderBy("rank", "lang").limit(texts)
-    sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select(
-        "lang", spelled(F.col("text")).alias("spelled"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("kept"))
-    cut = sample.filter(~F.col("kept")).select("lang", F.posexplode(F.regexp_extract_all(
-        "spelled", F.lit(rf"(?:\S+ ){{1,{words}}}"), F.lit(0))).alias("place", "piece")).withColumn("piece", F.concat(F.lit(" "), "piece"))
-    learned = cut.orderBy(F.xxhash64("piece", "place"), "piece", "lang").limit(pieces).toPandas()
+    folder = new_run_dir(labelled.sparkSession, "languages")
+    labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).filter(has_letters(F.col("text"))).select(
+        "lang", spelled(F.col("text")).alias("spelled"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("kept")
+    ).write.parquet(folder)
+    sample = labelled.sparkSession.read.parquet(folder)
+    cut = F.transform(F.regexp_extract_all("spelled", F.lit(rf"(?:\S+ ){{1,{words}}}"), F.lit(0)),
+                      lambda piece: F.struct(F.xxhash64(piece).alias("order"), F.concat(F.lit(" "), piece).alias("piece")))
+    some = sample.filter(~F.col("kept")).select("lang", F.inline(F.slice(F.sort_array(cut), 1, _PIECES_OF_TEXT)))
+    learned = some.orderBy("order", "piece", "lang").limit(pieces).toPandas()
     if not len(learned):
         return None
     languages = sorted(learned["lang"].unique())
