@@ -35,28 +35,35 @@ def words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}]+")
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, vocabulary: int = 1 << 16) -> PipelineModel:
-    """Logistic regressions for ``quality`` and ``toxic`` on at most ``sample_rows`` labelled documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """Shapes, words and labels of at most ``sample_rows`` labelled documents, stored so that fitting reads only them.
 
-    The sample holds the labels whose ``doc_id`` has the smallest hashes;
-    labels with a null are left out.
+    The sample holds the labels whose ``doc_id`` has the smallest hashes; labels with a null are left out.
     """
-    chosen = labels.select(F.col("doc_id").cast("long").alias("labelled"), *TARGETS).dropna().orderBy(
+    chosen = labels.select(F.col("doc_id").cast("long").alias("labelled"), *(F.col(t).cast("double").alias(t) for t in TARGETS)).dropna().orderBy(
         F.xxhash64("labelled"), "labelled", *TARGETS).limit(sample_rows)
     known = docs.select(F.col("doc_id").cast("long").alias("labelled"), shapes(F.col("text")).alias("shapes"),
                         words(F.col("text")).alias("words")).join(F.broadcast(chosen), "labelled")
+    folder = new_run_dir(docs.sparkSession, "quality-sample")
+    known.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def fit_classifier(known: DataFrame, vocabulary: int = 1 << 16) -> PipelineModel:
+    """Logistic regressions for ``quality`` and ``toxic`` on a labelled sample."""
+    few = known.count() < 100  # then a word counts from its first document on
 
     def regression(target, features, **settings):
-        return LogisticRegression(featuresCol=features, labelCol=target, maxIter=50, rawPredictionCol=f"{target}_raw",
+        return LogisticRegression(featuresCol=features, labelCol=target, maxIter=50, rawPredictionCol=f"{target}_raw", family="binomial",
                                   probabilityCol=f"{target}_chance", predictionCol=f"{target}_label", **settings)
 
     return Pipeline(stages=[
         # Quality shows in the share of odd tokens, whatever the length of the text.
-        CountVectorizer(inputCol="shapes", outputCol="shape_counts", minDF=5, vocabSize=vocabulary),
+        CountVectorizer(inputCol="shapes", outputCol="shape_counts", minDF=1 if few else 5, vocabSize=vocabulary),
         Normalizer(inputCol="shape_counts", outputCol="shape_shares", p=1.0),
         regression("quality", "shape_shares", regParam=0.001),
         # A few words make a text toxic, so what counts is whether they occur; the penalty leaves only such words.
-        CountVectorizer(inputCol="words", outputCol="word_flags", minDF=10, vocabSize=vocabulary, binary=True),
+        CountVectorizer(inputCol="words", outputCol="word_flags", minDF=1 if few else 10, vocabSize=vocabulary, binary=True),
         regression("toxic", "word_flags", regParam=0.0005, elasticNetParam=1.0),
     ]).fit(known)
 
@@ -66,33 +73,47 @@ def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def shrunk_rates(scored: DataFrame, levels: Sequence[str], target: str) -> DataFrame:
-    """Rate of ``target`` for each group of all ``levels``, each level shrunk towards the one above it.
+def shrunk_rates(scored: DataFrame, levels: Sequence[str], folder: str) -> tuple[dict[str, float], DataFrame]:
+    """Overall rate of each target, and its rate in each group of all ``levels``, each level shrunk towards the one above it.
 
     The weight of the upper rate is the number of documents that it counts
     for: the variance of single documents over the variance between groups.
+    Groups are counted once and kept in tables under ``folder``.
     """
-    rates = scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum(target).alias("sum"))
-    parent = F.col("sum_all") / F.col("n_all")
-    total = rates.agg(F.sum("n").alias("n_all"), F.sum("sum").alias("sum_all"))
-    found = rates.crossJoin(F.broadcast(total)).withColumn("rate", parent).drop("n_all", "sum_all")  # one row
+    spark = scored.sparkSession
+    scored.groupBy(*levels).agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).write.parquet(f"{folder}/groups")
+    counts = spark.read.parquet(f"{folder}/groups")
+    total = counts.agg(F.sum("n").alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).first()
+    overall = {t: (total[t] or 0.0) / max(total["n"] or 0, 1) for t in TARGETS}
+    found = None
     for depth in range(1, len(levels) + 1):
         keys = list(levels[:depth])
-        groups = found.groupBy(*keys).agg(F.sum("n").alias("group_n"), F.sum("sum").alias("group_sum"), F.first("rate").alias("above"))
-        own, spread = F.col("group_sum") / F.col("group_n"), F.col("above") * (1 - F.col("above"))
-        between = groups.agg(
-            (F.sum(F.col("group_n") * (own - F.col("above")) ** 2) - F.sum(spread)).alias("excess"),
-            F.sum("group_n").alias("all_n"), F.sum(F.col("group_n") * spread).alias("all_spread"))
-        weight = F.when(F.col("excess") > 0, F.least(F.lit(1e6), F.greatest(
-            F.lit(1.0), F.col("all_spread") / F.col("excess")))).otherwise(1e6)
-        groups = groups.crossJoin(F.broadcast(between.select(weight.alias("weight")))).select(  # one row
-            *(F.col(k).alias(f"_{k}") for k in keys),
-            ((F.col("group_sum") + F.col("weight") * F.col("above")) / (F.col("group_n") + F.col("weight"))).alias("shrunk"))
-        same = F.lit(True)
-        for key in keys:
-            same = same & F.col(key).eqNullSafe(F.col(f"_{key}"))
-        found = found.join(groups, same).withColumn("rate", F.col("shrunk")).select(*levels, "n", "sum", "rate")
-    return found.select(*levels, F.col("rate").alias(f"{target}_rate"))
+        groups = counts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("n", *TARGETS)))
+        if found is None:
+            groups = groups.select("*", *(F.lit(overall[t]).alias(f"{t}_above") for t in TARGETS))
+        else:
+            groups = groups.join(found.withColumnsRenamed({k: f"_{k}" for k in keys[:-1]} | {f"{t}_rate": f"{t}_above" for t in TARGETS}),
+                                 same_values(keys[:-1])).drop(*(f"_{k}" for k in keys[:-1]))
+        spread = {t: F.col(f"{t}_above") * (1 - F.col(f"{t}_above")) for t in TARGETS}
+        sums = groups.agg(
+            *(F.sum(F.col("n") * (F.col(t) / F.col("n") - F.col(f"{t}_above")) ** 2 - spread[t]).alias(f"{t}_excess") for t in TARGETS),
+            *(F.sum(F.col("n") * spread[t]).alias(f"{t}_spread") for t in TARGETS)).first()
+        rates = []
+        for t in TARGETS:
+            excess, within = sums[f"{t}_excess"] or 0.0, sums[f"{t}_spread"] or 0.0
+            weight = min(1e6, max(1.0, within / excess)) if excess > 0 else 1e6
+            rates.append(((F.col(t) + weight * F.col(f"{t}_above")) / (F.col("n") + weight)).alias(f"{t}_rate"))
+        groups.select(*keys, *rates).write.parquet(f"{folder}/level={depth}")
+        found = spark.read.parquet(f"{folder}/level={depth}")
+    return overall, found
+
+
+def same_values(names: Sequence[str]) -> Column:
+    """Whether columns equal those of the same name with an underscore before it; null equals null."""
+    same = F.lit(True)
+    for name in names:
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return same
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source", "lang"),
@@ -109,9 +130,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] =
     added = ["quality", "toxicity", "accepted"]
     columns = [c for c in (columns or docs.columns) if c not in added]
     spark = docs.sparkSession
-    if len(labels.select("doc_id", *TARGETS).dropna().join(docs.select("doc_id"), "doc_id", "left_semi").take(2)) < 2:
+    known = labelled_sample(docs, labels, sample_rows)
+    if len(known.take(2)) < 2:
         return docs.select(*columns, F.lit(0.5).alias("quality"), F.lit(0.0).alias("toxicity"), F.lit(True).alias("accepted"))
-    model = fit_classifier(docs, labels, sample_rows)
+    model = fit_classifier(known)
 
     folder = new_run_dir(spark, "quality")
     carried = docs.select(F.struct(*columns).alias("row"), *(F.col(c).alias(f"level{i}") for i, c in enumerate(levels)),
@@ -121,19 +143,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, levels: Sequence[str] =
     model.transform(carried).select("row", *names, *chance.values()).write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
 
-    base = scored.agg(*(F.avg(target).alias(f"{target}_base") for target in TARGETS))
-    rates = shrunk_rates(scored, names, "quality").withColumnsRenamed({n: f"_{n}" for n in names})
-    other = shrunk_rates(scored, names, "toxic")
-    same = F.lit(True)
-    for name in names:
-        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
-    rates.join(other, same).drop(*names).crossJoin(F.broadcast(base)).write.parquet(f"{folder}/rates")  # base: one row
-    rates = spark.read.parquet(f"{folder}/rates")  # stored, so that Spark knows its size when it plans the join
+    overall, rates = shrunk_rates(scored, names, f"{folder}/rates")
+    rates = rates.withColumnsRenamed({n: f"_{n}" for n in names})
 
     def posterior(target):
-        odds = _log_odds(F.col(target)) - _log_odds(F.col(f"{target}_base")) + _log_odds(F.col(f"{target}_rate"))
+        odds = _log_odds(F.col(target)) - _log_odds(F.lit(overall[target])) + _log_odds(F.col(f"{target}_rate"))
         return 1 / (1 + F.exp(-odds))
 
     quality, toxicity = posterior("quality"), posterior("toxic")
-    return scored.join(rates, same).select(
+    return scored.join(rates, same_values(names)).select(
         "row.*", quality.alias("quality"), toxicity.alias("toxicity"), ((quality >= 0.5) & (toxicity < 0.5)).alias("accepted"))
