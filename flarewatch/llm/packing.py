@@ -124,8 +124,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1, slack
             return batch
 
         for batch in batches:
-            texts = (text.as_py() for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode(batch["text"])):
                 ids += end
                 for sequence in packer.add((doc_id.as_py(), len(ids) // 4), ids):
                     place(sequence)

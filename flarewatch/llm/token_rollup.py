@@ -34,7 +34,7 @@ def document_tokens(docs: DataFrame, tokenizer_path: str | None = None, version:
 
         tokenizer = shared_tokenizer(tokenizer_file(tokenizer_path))
         for batch in batches:
-            counts = [len(ids) // 4 for ids in tokenizer.encode(text.as_py() for text in batch["text"])]
+            counts = [len(ids) // 4 for ids in tokenizer.encode(batch["text"])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())],
                                              names=["doc_id", "source", "lang", "tokens"])
 

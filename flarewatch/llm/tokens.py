@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 WORD_BPE = "word_bpe_49k.json"
 
-# A comma or full stop that ends a word is a token sequence of its own.
-_WORD_END = re.compile(rb"(?<=[a-z])([,.])(?=\s|$)")
-_TOGETHER = 1 << 20  # characters of text whose new words are encoded in one call
+_TOGETHER = 1 << 22  # bytes of text that are split into words at once
+_LETTERS = {bytes([letter]) for letter in b"abcdefghijklmnopqrstuvwxyz"}
+_MARKS = (b",", b".")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -20,11 +23,12 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a lower-casing tokenizer that never joins words across white space.
+    """Encodes texts, with a shortcut for tokenizers that lower-case and never join words across white space.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
     each word is encoded once per worker and looked up afterwards.  Texts that
-    may hold the tokenizer's own added tokens are encoded whole.  The cache is
+    may hold the tokenizer's own added tokens are encoded whole, and so is every
+    text if the tokenizer is of another kind.  The cache is
     emptied when it reaches ``cache_words`` words or ``cache_bytes`` bytes of them.
     """
 
@@ -35,46 +39,63 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
         self._limits, self._bytes = (cache_words, cache_bytes), 0
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added_starts = {token.content[:2] for token in added}
+        self._added_starts = {token.content[:2] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._marks = {mark: self._whole(mark.decode()) for mark in _MARKS}
+        words = ["it", "was", "one", ",", "two", ".", "été", "3"]
+        self._by_word = self._whole(" It  WAS\none, Two. Été 3 ") == b"".join(map(self._whole, words))
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
         return b"".join([i.to_bytes(4, "little") for i in ids])
 
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        return _WORD_END.sub(rb" \1", text.encode("utf-8", "replace").lower()).split()
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words; a comma or full stop after a letter is a token of its own."""
         if len(self._known) >= self._limits[0] or self._bytes >= self._limits[1]:
             self._known.clear()
             self._bytes = 0
-        new = list(words.difference(self._known))
-        self._bytes += sum(map(len, new))
-        found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self._known.update(zip(new, (self._packed(encoding.ids) for encoding in found)))
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        whole = [any(start in text for start in self._added_starts) for text in texts]
-        self._learn(set().union(*(self._words(text) for text, special in zip(texts, whole) if not special)))
-        for text, special in zip(texts, whole):
-            if special:
-                yield self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-            else:
-                yield b"".join(map(self._known.__getitem__, self._words(text)))
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        known = self._known
+        new = [word for word in words if word not in known]
+        if new:
+            ended = [word for word in new if word[-1:] in _MARKS and word[-2:-1] in _LETTERS]
+            stems = list(set(new).difference(ended).union([word[:-1] for word in ended]).difference(known))
+            found = self._tokenizer.encode_batch_fast([word.decode() for word in stems], add_special_tokens=False)
+            known.update(zip(stems, (self._packed(encoding.ids) for encoding in found)))
+            known.update([(word, known[word[:-1]] + self._marks[word[-1:]]) for word in ended])
+            self._bytes += sum(map(len, new)) + sum(map(len, stems))
+        return list(map(known.__getitem__, words))
+
+    def _encode(self, texts: pa.Array) -> Iterator[bytes]:
+        if not len(texts):
+            return
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = split.flatten().dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        ids = self._ids(pc.binary_join(distinct, pa.scalar(" ", pa.large_string()))[0].as_py().encode().split(b" "))
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, word = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        result = flat[np.repeat(starts[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        for begin, end in zip(bounds, bounds[1:]):
+            yield result[begin:end].tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers; none for null."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= _TOGETHER:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-        yield from self._encode(waiting)
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = np.full(len(texts), not self._by_word)
+        for start in self._added_starts:
+            whole |= pc.match_substring(texts, start).to_numpy(zero_copy_only=False)
+        block = np.cumsum(pc.binary_length(texts).to_numpy()) // _TOGETHER
+        edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(texts) else []
+        for begin, end in zip(edges, edges[1:]):
+            part, special = texts.slice(begin, end - begin), whole[begin:end]
+            short = self._encode(part.filter(pa.array(~special)))
+            for i in range(len(part)):
+                yield self._whole(part[i].as_py()) if special[i] else next(short)
 
 
 @lru_cache(maxsize=1)

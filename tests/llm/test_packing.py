@@ -1,13 +1,16 @@
 """Packing is checked by putting every document together again from its pieces."""
 
 import os
+import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flarewatch.llm.packing import pack_documents
 from flarewatch.llm.token_rollup import TokenRollup, document_tokens
-from flarewatch.llm.tokens import WORD_BPE
+from flarewatch.llm.tokens import WORD_BPE, WordTokenizer
 from flarewatch.sources.tables import new_run_dir, read_table
 
 # Made-up texts with the cases that differ between a tokenizer and splitting at white space.
@@ -23,8 +26,6 @@ def tokenizer():
 
 
 def check(docs, tokenizer, capacity):
-    import numpy as np
-
     texts = defaultdict(list)
     for row in docs.select("doc_id", "text").collect():
         texts[row.doc_id].append(row.text)
@@ -63,6 +64,20 @@ def test_odd_texts(spark, tokenizer):
         pack_documents(docs, 100)
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_ids_equal_those_of_the_tokenizer(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ODD_TEXTS + ["a. b., c.. 1, é, É. x.y,", "Mr. , . ..", "\x0b\x0ca\x1d\u2003b\u00a0c.", "ends.", "e\u0301. \u0301a."]
+    texts += ["".join(random.Random(i).choices("ab .,'sé\u0301É\n 1İ<|", k=60)) for i in range(300)]
+    found = WordTokenizer(path, cache_words=20).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path)
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.encode(text or "", add_special_tokens=False).ids, text
+    assert list(WordTokenizer(path).encode(pa.array([], pa.string()))) == []
+
+
 def totals(rollup):
     return {(row.source, row.lang): (row.docs, row.tokens) for row in rollup.totals().collect()}
 
