@@ -27,15 +27,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _as_value(text: Column) -> Column:
+    """``text`` as the one value of an object, which a second document in it breaks; a plain parse would overlook that one."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+
+def _only_document(text: Column, schema: T.DataType) -> Column:
+    return F.from_json(_as_value(text), T.StructType([T.StructField("v", schema)]))["v"]
+
+
 def parse_triggers(text: str | Column) -> Column:
-    """Parsed trigger array; NULL when the text is not a JSON array.
+    """Parsed trigger array; NULL when the text is not one JSON array.
 
-    ``from_json`` with an array schema would wrap a lone object into a
-    one-element array, and both it and a plain parse would overlook text after
-    the document, so the text must open with ``[`` and end with ``]`` to count.
+    A plain parse would wrap a lone object into a one-element array, so the
+    text must open with ``[`` and end with ``]`` to count.
     """
     t = _col(text)
-    return F.when(F.regexp_like(t, F.lit(r"(?s)^\s*\[.*\]\s*$")), F.from_json(t, TRIGGER_ARRAY))
+    return F.when(F.regexp_like(t, F.lit(r"(?s)^\s*\[.*\]\s*$")), _only_document(t, TRIGGER_ARRAY))
 
 
 def triggers_or_empty(text: str | Column) -> Column:
@@ -63,12 +71,13 @@ def parse_features(text: str | Column, names: Iterable[str]) -> Column:
     A missing key, a JSON null, a value of the wrong type, or a document that
     is not a JSON object all give NULL for that field.
     """
-    return F.when(_ends_as_object(_col(text)), F.from_json(_col(text), feature_schema(names)))
+    return F.when(_ends_as_object(_col(text)), _only_document(_col(text), feature_schema(names)))
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True iff the text is a well-formed JSON object."""
-    return F.coalesce(_ends_as_object(_col(text)) & F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True iff the text is one well-formed JSON object."""
+    single = F.json_object_keys(_as_value(_col(text))).isNotNull()
+    return F.coalesce(_ends_as_object(_col(text)) & F.json_object_keys(_col(text)).isNotNull() & single, F.lit(False))
 
 
 def importance_map(text: str | Column) -> Column:

@@ -16,6 +16,7 @@ from flarewatch.functions.scoring import confidence, count_high, predicted_class
 from flarewatch.functions.time import DEFAULT_DAYS, in_trailing_window, window_start
 from flarewatch.operators import log_analytics as la
 from flarewatch.operators import users as us
+from flarewatch.operators.trigger_sets import frequent_sets
 from flarewatch.sources.tables import read_table
 
 NAME_RULES = "names_7"
@@ -191,3 +192,8 @@ def recompute_confidence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "n_triggers", "n_high", "prediction_expected", "risk_expected", "confidence_expected",
         F.coalesce(matches, F.lit(False)).alias("matches"),
     )
+
+
+def frequent_trigger_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01, log_path: str | None = None) -> DataFrame:
+    """Trigger sets in at least ``min_share`` of the whole log, with flare rates beside those of their parts."""
+    return frequent_sets(read_log(spark, data_dir, log_path), min_share)

@@ -8,13 +8,16 @@ folder unless given.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flarewatch.functions.rules import load_rules
 from flarewatch.functions.time import DEFAULT_DAYS
+from flarewatch.plans.log_analytics import NAME_RULES
 from flarewatch.sources.models import load
 from flarewatch.sources.tables import new_run_dir, output_dir, path_exists, read_table, table_path
-from flarewatch.streaming import log_rollups, observations
+from flarewatch.streaming import log_rollups, observations, user_state
 
 
 def _schema(spark, data_dir, table):
@@ -80,3 +83,22 @@ def stream_user_window(spark: SparkSession, data_dir: str, run_dir: str | None =
     return log_rollups.user_window_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
         f"{run}/checkpoint", as_of, days)
+
+
+def stream_user_recent(spark: SparkSession, data_dir: str, run_dir: str | None = None, as_of=None,
+                       days: int = DEFAULT_DAYS) -> DataFrame:
+    """Each user's fifteen latest predictions over a trailing window, kept from the prediction log read as a stream.
+
+    Called again with the same ``run_dir``, it reads only new files.
+    """
+    run = run_dir or new_run_dir(spark, "stream_user_recent")
+    return user_state.recent_stream(
+        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"),
+        load_rules(read_table(spark, data_dir, "trigger_rules"), NAME_RULES), f"{run}/checkpoint", as_of, days)
+
+
+def stream_flare_sessions(spark: SparkSession, data_dir: str, run_dir: str | None = None, gap: timedelta = timedelta(days=7)) -> DataFrame:
+    """Each user's flare sessions, kept from the prediction log read as a stream, late rows included."""
+    run = run_dir or new_run_dir(spark, "stream_flare_sessions")
+    return user_state.flare_session_stream(
+        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/checkpoint", gap)
