@@ -44,16 +44,19 @@ strike strong sub sup time tt u var wbr img""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_BLOCK = frozenset("p li dt dd td th tr".split())
 
-# Words in class, id or role attributes of containers that hold no main text.
+# Words in the class names, id or role of containers that hold no main text.
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|header|footer|foot|sidebar|side|aside|widget\w*|"
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|header|footer|foot|sidebar|side|aside|widget\w*|"
     r"comments?|commentlist|disqus\w*|replies|respond|discussion|cookies?|consent|gdpr|notices?|notification\w*|alert|popup|modal|"
     r"overlay|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|toolbar|"
-    r"search|copyright|legal|disclaimer|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+    r"search|copyright|legal|disclaimer|complementary|contentinfo|navigation)(?:$|[_-])", re.I)
+# A class name that begins like this tells what a container has, lacks or is about, not what it is.
+_DESCRIBES = re.compile(r"(?:has|have|no|not|with|without|hide|show|category|cat|tag|topic|section|type|format|theme|layout|page|post)[_-]", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
+_UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
+# A quote opens a value only right after the equals sign.
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|"
-                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+                     r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|$)|=\s*'[^']*(?:'|$)|[^>])*+)(?:>|$)", re.S)
 _WORDS = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, SHORT = 1, -1, 0
@@ -65,10 +68,13 @@ def _opens_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if tag in FURNITURE:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body"):
         return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        _FURNITURE_NAME.search(" ".join(found)) for found in _NAMES.findall(attributes))
+    found = {name.lower(): quoted or single or bare for name, quoted, single, bare in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or _UNSHOWN.search(found.get("style", "")):
+        return True
+    return tag not in ARTICLE and any(_FURNITURE_NAME.search(name) and not _DESCRIBES.match(name)
+                                      for key in ("class", "id", "role") for name in found.get(key, "").split())
 
 
 def _tags(html: str) -> tuple[list[tuple[int, int, bool, str, str]], dict[int, int]]:

@@ -35,6 +35,17 @@ def test_text_after_skipped_elements_without_end_tag():
     assert main_text(f"<p>{PROSE}</p><script>var a = '<p>x</p>'") == PROSE.strip()
 
 
+def test_names_and_attributes_that_only_look_like_furniture():
+    for start in ("<article class='post category-legal'>", "<div class='content has-sidebar'>", "<div class='layout no-comments'>",
+                  "<section title='The hidden cost'>", "<div data-note=\"display: none\">", "<p title=don't>", "<main class=related>"):
+        assert main_text(f"{start}<p>{PROSE * 2}</p><p>It's {PROSE}</p>") == f"{PROSE * 2}It's {PROSE}".strip(), start
+    for start in ("<div hidden>", "<div style='color:red;display:none'>", "<div aria-hidden=true>", "<div class='x site-footer'>", "<div id=comments>",
+                  "<div class='ad-slot'>", "<section role=navigation>"):
+        assert main_text(f"<p>{PROSE * 2}</p>{start}<p>{PROSE * 3}</p></div></section>") == (PROSE * 2).strip(), start
+    long = main_text("<p>" + PROSE * 20_000 + "</p>")
+    assert len(long) == len(PROSE) * 20_000 - 1
+
+
 def test_every_page_gets_a_text(spark, odd):
     pages = read_table(spark, odd, "pages").withColumn("main_text", F.lit(1))
     texts = extract_text(pages)
