@@ -101,10 +101,10 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.93, trees: int
         chosen /= np.abs(chosen).max(axis=1, keepdims=True)
         chosen /= np.linalg.norm(chosen, axis=1, keepdims=True)
         expected = total * len(chosen) / len(sample)
-        depth = 0
+        depth = 1
         while expected > leaf_rows << depth and len(chosen) >= 64 << depth:
             depth += 1
-        forest[parts] = [fit_tree(chosen, depth, spill, seed) for seed in range(trees if depth else 1)]
+        forest[parts] = [fit_tree(chosen, depth, spill, seed) for seed in range(trees)]
     sent = spark.sparkContext.broadcast(forest)
 
     def place(batches):

@@ -25,7 +25,7 @@ the merge compares bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,17 +143,17 @@ class Texts:
         return groups, entry, rows[heads], smallest, self.key[groups[heads]] >> np.uint64(32)
 
 
-def front_code(rows) -> tuple[bytes, bytes]:
+def front_code(rows) -> tuple[Sequence[int], bytes]:
     """Shared prefix lengths of sorted rows, and the bytes after those prefixes."""
     import numpy as np
 
-    shared = np.zeros(len(rows), np.uint8)
+    shared = np.zeros(len(rows), np.uint16)
     if len(rows) > 1:
         shared[1:] = np.argmin(rows[1:] == rows[:-1], axis=1)  # rows are distinct
-    return shared.tobytes(), rows[np.arange(rows.shape[1]) >= shared[:, None]].tobytes()
+    return shared, rows[np.arange(rows.shape[1]) >= shared[:, None]].tobytes()
 
 
-def front_decode(shared: bytes, tails: bytes, width: int) -> list[bytes]:
+def front_decode(shared: Sequence[int], tails: bytes, width: int) -> list[bytes]:
     """The rows that ``front_code`` was given."""
     rows, row, at = [], b"", 0
     for length in shared:
@@ -164,11 +164,11 @@ def front_decode(shared: bytes, tails: bytes, width: int) -> list[bytes]:
     return rows
 
 
-def merge_runs(runs: list[tuple[bytes, list[bytes]]]) -> Iterator[tuple[int, int, int]]:
+def merge_runs(runs: list[tuple[Sequence[int], list[bytes]]]) -> Iterator[tuple[int, int, int]]:
     """Merge sorted runs of equally long strings with a loser tree.
 
     Each run has, for each string, the length of the prefix shared with the
-    string before it (one byte each), and its strings.  Yields ``(shared, run, index)`` in order, where
+    string before it, and its strings.  Yields ``(shared, run, index)`` in order, where
     ``shared`` is the prefix length shared with the string yielded before.
     """
     count = len(runs)
@@ -184,12 +184,13 @@ def merge_runs(runs: list[tuple[bytes, list[bytes]]]) -> Iterator[tuple[int, int
             return (two, one) if mine is None else (one, two)
         if known[one] != known[two]:  # the one that shares more with the last smallest string is smaller
             return (one, two) if known[one] > known[two] else (two, one)
+        mine, theirs = mine[known[one]:], theirs[known[two]:]  # what is known to be equal is not compared again
         if mine == theirs:
-            known[two] = len(mine)
+            known[two] += len(mine)
             return one, two
         differ = int.from_bytes(mine, "big") ^ int.from_bytes(theirs, "big")
         winner, loser = (one, two) if mine < theirs else (two, one)
-        known[loser] = len(mine) - (differ.bit_length() + 7) // 8
+        known[loser] += len(mine) - (differ.bit_length() + 7) // 8
         return winner, loser
 
     def first_winner(node: int) -> int:
@@ -335,7 +336,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int
             for b in np.unique(bucket).tolist():
                 mine = np.flatnonzero(bucket == np.uint64(b))
                 shared, tails = front_code(rows[mine])
-                for column, value in zip(columns.values(), (table["block"][0].as_py(), b, shared, tails, docs[mine].tobytes())):
+                for column, value in zip(columns.values(), (table["block"][0].as_py(), b, shared.tobytes(), tails, docs[mine].tobytes())):
                     column.append(value)
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(columns.items(), kinds)})
@@ -346,7 +347,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int
 
         runs, docs = [], []
         for shared, tails, ids in zip(*(table[c].to_pylist() for c in ("shared", "tails", "docs"))):
-            runs.append((shared, front_decode(shared, tails, width)))
+            lengths = np.frombuffer(shared, np.uint16).tolist()
+            runs.append((lengths, front_decode(lengths, tails, width)))
             docs.append(np.frombuffer(ids, np.int64).tolist())
         common, single = [], []
         for answers in smallest_documents(runs, docs, length):

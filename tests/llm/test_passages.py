@@ -11,20 +11,21 @@ from flarewatch.llm.suffix_dedup import front_code, front_decode, merge_runs, re
 
 def made_up_documents():
     draw = random.Random(1)
-    passages = ["".join(draw.choice("abcé ") for _ in range(300)) for _ in range(6)]
+    passages = ["".join(draw.choice("abcé ") for _ in range(700)) for _ in range(6)]
+    passages += [p[:at] + "x" + p[at + 1:] for p in passages for at in (150, 400)]  # copies with one changed letter
     docs = []
     for i in range(60):
         text = ""
         for _ in range(draw.randint(0, 4)):
             at = draw.randint(0, 250)
-            text += draw.choice(passages)[at:at + draw.randint(10, 200)] + draw.choice(["", "x", "a" * 120])
+            text += draw.choice(passages)[at:at + draw.randint(10, 500)] + draw.choice(["", "x", "a" * 120])
         docs.append((draw.choice([i, i, 5]), text))
     return [*docs, (None, passages[0]), (100, None), (101, ""), (102, "ab" * 200), (103, "ab" * 100)]
 
 
-@pytest.mark.parametrize("block_bytes", [8_000_000, 1000])
-def test_repeated_passages(spark, block_bytes):
-    docs, length, first = made_up_documents(), 50, {}
+@pytest.mark.parametrize("length, block_bytes", [(50, 8_000_000), (50, 1000), (25, 1000), (136, 1000), (250, 1000)])
+def test_repeated_passages(spark, length, block_bytes):
+    docs, first = made_up_documents(), {}
     for doc_id, text in docs:
         data = (text or "").encode()
         for i in range(len(data) - length + 1 if doc_id is not None else 0):
