@@ -259,7 +259,7 @@ def smallest_documents(runs, docs, length: int):
     return found
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 8_000_000,
+def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 4_000_000,
                              as_text: bool = False) -> DataFrame:
     """Add what is left of each text without the bytes that a smaller document repeats.
 
