@@ -124,3 +124,21 @@ def test_no_change_is_lost(spark):
     assert commits.change(spark, folder, add_late) == ["other", "mine"]
     assert commits.newest(spark, folder) == (2, ["other", "mine"])
     assert commits.change(spark, folder, lambda d: None) is None
+
+
+def test_updates_of_a_table_at_the_same_time_all_last(spark):
+    base, calls = new_run_dir(spark, "table-test"), []
+
+    def adding(value, meanwhile=None):
+        def make(before):
+            calls.append(value)
+            if meanwhile and calls.count(value) == 1:
+                commits.update_table(spark, base, meanwhile)
+            row = spark.createDataFrame([(value,)], "value string")
+            return row if before is None else before.union(row)
+
+        return make
+
+    found = commits.update_table(spark, base, adding("slow", adding("fast")))
+    assert sorted(r.value for r in found.collect()) == ["fast", "slow"]
+    assert calls == ["slow", "fast", "slow"]
