@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flarewatch.functions.scoring import label_text
+from flarewatch.operators.intervals import first_interval
 from flarewatch.operators.ordering import exact_quantiles, with_positions
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -246,14 +247,15 @@ def rule_score(df: DataFrame) -> DataFrame:
 def band_lookup(df: DataFrame, bands: DataFrame, fallback_mean: float = 27.0) -> DataFrame:
     """Expected BMI by sex and inclusive age band, smallest band id first.
 
-    The bands become one row for each sex and age that they hold, which is
-    joined by both; a band whose ages are the wrong way round holds none.
+    Bounds and ages may be fractions, and there may be any number of bands; a
+    band whose ages are the wrong way round holds none.
     """
-    ages = bands.filter("age_min <= age_max").withColumn("age", F.explode(F.sequence("age_min", "age_max")))
-    first = ages.groupBy("sex", "age").agg(F.min(F.struct(
+    described = bands.select("sex", "age_min", "age_max", F.struct(
         F.col("band_id").cast("bigint").alias("band_id"), F.col("bmi_mean").cast("double").alias("mean"),
-        F.col("bmi_sd").cast("double").alias("sd"))).alias("_b"))
-    return df.join(first, ["sex", "age"], "left").select(
+        F.col("bmi_sd").cast("double").alias("sd")).alias("_b"))
+    first = first_interval(df, described, ["sex"], "age", "age_min", "age_max", "_b").withColumnRenamed("age", "_age")
+    rows = df.select("row_id", "age", "sex", F.col("age").cast("double").alias("_age"))
+    return rows.join(first, ["sex", "_age"], "left").select(
         "row_id", "age", "sex",
         F.col("_b.band_id").alias("band_id"),
         F.coalesce(F.col("_b.mean"), F.lit(fallback_mean)).alias("expected_bmi"),
