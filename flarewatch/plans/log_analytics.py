@@ -16,7 +16,10 @@ from flarewatch.functions.scoring import confidence, count_high, predicted_class
 from flarewatch.functions.time import DEFAULT_DAYS, in_trailing_window, window_start
 from flarewatch.operators import log_analytics as la
 from flarewatch.operators import users as us
+from flarewatch.operators.explanations import explained_flares
+from flarewatch.operators.service import service_periods, service_report
 from flarewatch.operators.trigger_sets import frequent_sets
+from flarewatch.operators.warning_signs import warning_signs
 from flarewatch.sources.tables import read_table
 
 NAME_RULES = "names_7"
@@ -197,3 +200,24 @@ def recompute_confidence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_trigger_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01, log_path: str | None = None) -> DataFrame:
     """Trigger sets in at least ``min_share`` of the whole log, with flare rates beside those of their parts."""
     return frequent_sets(read_log(spark, data_dir, log_path), min_share)
+
+
+def flare_warning_signs(spark: SparkSession, data_dir: str, as_of=None, days: int = 7, log_path: str | None = None) -> DataFrame:
+    """How often a flare-free prediction with each trigger is followed by the user's flare within ``days``.
+
+    Only predictions whose following days had passed by ``as_of`` count.
+    """
+    log = read_log(spark, data_dir, log_path)
+    cases = log.filter((F.col("prediction") == 0) & (F.col("ts") <= F.lit(window_start(as_of, days))))
+    return warning_signs(log, cases, days)
+
+
+def flare_explanations(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Each user's latest predicted flare: its triggers, the logged value behind each, and what that feature means."""
+    return explained_flares(read_log(spark, data_dir, log_path), _rules(spark, data_dir, "primary"))
+
+
+def model_service_report(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Which gradient-boosted model was in service when, and what was predicted in that time."""
+    runs = read_table(spark, data_dir, "model_runs").filter(F.col("model_type") == "gradient_boosting")
+    return service_report(read_log(spark, data_dir, log_path), service_periods(runs))

@@ -31,6 +31,9 @@ SQL_CHECKED_JOBS = [
     "daily_summary_counts",
     "daily_trigger_rollup",
     "recompute_confidence_risk",
+    "flare_warning_signs",
+    "flare_explanations",
+    "model_service_report",
 ]
 
 
@@ -40,7 +43,8 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["analytics_triggers", "trigger_relative_risk", "user_top_triggers",
-                                  "user_recent_predictions", "trigger_names_7", "daily_summary_counts"])
+                                  "user_recent_predictions", "trigger_names_7", "daily_summary_counts",
+                                  "flare_warning_signs", "flare_explanations", "model_service_report"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
