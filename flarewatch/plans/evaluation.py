@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flarewatch.functions.validation import LABEL
 from flarewatch.operators import metrics as mt
+from flarewatch.operators.calibration import calibration
 from flarewatch.sources.csv import comparison_csv_rows, read_comparison_csv, write_csv
-from flarewatch.sources.tables import new_run_dir, read_table
+from flarewatch.sources.tables import new_run_dir, output_dir, read_table, table_path, write_version
 
 GROUPS = ["model_name", "feature_set"]
 
@@ -52,3 +53,13 @@ def comparison_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
     rows = comparison_csv_rows(model_comparison(spark, data_dir), FEATURE_SET_SIZES)
     path = write_csv(rows, out_dir or new_run_dir(spark, "comparison_csv"))
     return read_comparison_csv(spark, path)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranges of scores with the flare probability that they stand for, per model and feature set.
+
+    The table is saved as a new version under ``out_dir``, for ``calibrated_probability`` to apply to new scores.
+    """
+    found = calibration(labelled_holdout(spark, data_dir), GROUPS, label=LABEL)
+    base = out_dir or output_dir(spark, "calibration", table_path(data_dir, "holdout_scores"))
+    return spark.read.parquet(write_version(found, base))
