@@ -182,6 +182,16 @@ def stratified_test_flags(df: DataFrame, label: str, key: Sequence[str], test_sh
     )
 
 
+def stratified_folds(df: DataFrame, label: str, key: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``fold`` from 1 to ``folds``: each label's rows are dealt out in turn, in the order of a seeded hash of ``key``.
+
+    The sizes of a label's folds thus differ by one at most.  ``key`` must be unique.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+    dealt = with_positions(hashed, [label, "_h", key], "_pos")
+    return dealt.withColumn("fold", (F.col("_pos") % folds + 1).cast("int")).drop("_h", "_pos")
+
+
 def standardise(df: DataFrame, fit: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(x - mean) / sd with mean and population sd of ``fit``; sd 0 or
     undefined becomes 1 and an undefined mean 0."""

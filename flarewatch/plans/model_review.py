@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from multiprocessing.pool import ThreadPool
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +15,7 @@ from flarewatch.operators import training_data as td
 from flarewatch.operators.drift import value_drift
 from flarewatch.operators.episodes import latest_episodes
 from flarewatch.operators.log_parsing import parse_log
+from flarewatch.operators.parallel import at_the_same_time
 from flarewatch.plans.training import FLARE_PARAMS, load_or_train
 from flarewatch.sources.tables import checkpointed, new_run_dir, read_table
 
@@ -95,6 +93,6 @@ def backtest_flare_model(spark: SparkSession, data_dir: str, params: md.Boosting
     quarters = rows.select(F.trunc("collected_on", "quarter").alias("start")).dropna().distinct().orderBy("start").collect()
     schema = ("quarter_start date, training_samples bigint, test_samples bigint, flare_share double, accuracy double, "
               "f1_score double, auc double")
-    with ThreadPool(parallel_fits) as pool:
-        work = inheritable_thread_target(spark)(lambda start: _test_quarter(rows, start, params).first())
-        return spark.createDataFrame(pool.map(work, [q.start for q in quarters[1:]]), schema)
+    found = at_the_same_time(spark, lambda start: _test_quarter(rows, start, params).first(), [q.start for q in quarters[1:]],
+                             parallel_fits)
+    return spark.createDataFrame(found, schema)
