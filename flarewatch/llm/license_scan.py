@@ -3,7 +3,12 @@
 Words that occur once in the text and once in the template are anchors.  The
 longest run of anchors in the same order in both is kept, and the gaps between
 them are aligned in the same way, where words may be unique that are not so in
-the whole.  Coverage is the share of the template's words that found a partner.
+the whole.  Coverage is the share of the template's words that found a partner,
+or of the text's words where it is longer.
+
+Licenses of one family differ by a word or two, such as "Lesser" or "ShareAlike".
+Where the text has such a word and the template lacks it, or the other way
+round, it is another license; and a notice with a "not" in or before it is none.
 
 Every stretch of text that holds enough of a template's words is aligned from
 each word that a notice can start with, and the search goes on after a notice,
@@ -28,6 +33,7 @@ _GNU = """This {0} is free software; you can redistribute it and/or modify it un
     License as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.
     This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
     MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} General Public License for more details."""
+_SHORT_GNU = "This work is licensed under the GNU {} General Public License, version {}."
 _CC = "This work is licensed under a Creative Commons {} 4.0 International License."
 
 # Wording of common license notices, by SPDX identifier; whole texts and file headers have a suffix.
@@ -36,8 +42,15 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "GPL-3.0": _SHORT_GNU.format("", "3"),
+    "GPL-2.0": _SHORT_GNU.format("", "2"),
+    "AGPL-3.0": _SHORT_GNU.format("Affero", "3"),
+    "LGPL-3.0": _SHORT_GNU.format("Lesser", "3"),
+    "LGPL-2.1": _SHORT_GNU.format("Lesser", "2.1"),
+    "LGPL-2.0": _SHORT_GNU.format("Library", "2"),
     "MIT": "Released under the MIT License.",
     "Apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -46,6 +59,8 @@ NOTICES = {
         specific language governing permissions and limitations under the License.""",
     "GPL-2.0-header": _GNU.format("program", "", "2"),
     "GPL-3.0-header": _GNU.format("program", "", "3"),
+    "AGPL-3.0-header": _GNU.format("program", "Affero", "3"),
+    "LGPL-2.0-header": _GNU.format("library", "Library", "2"),
     "LGPL-2.1-header": _GNU.format("library", "Lesser", "2.1"),
     "LGPL-3.0-header": _GNU.format("library", "Lesser", "3"),
     "MPL-2.0-header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
@@ -53,8 +68,17 @@ NOTICES = {
     "CC-BY-4.0-header": _CC.format("Attribution"),
     "CC-BY-SA-4.0-header": _CC.format("Attribution-ShareAlike"),
     "CC-BY-NC-4.0-header": _CC.format("Attribution-NonCommercial"),
+    "CC-BY-ND-4.0-header": _CC.format("Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0-header": _CC.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0-header": _CC.format("Attribution-NonCommercial-NoDerivatives"),
 } | {f"{path.stem}-text": path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 
+# Words that tell licenses of one family apart, and words that turn a notice into its opposite.
+RELATIVES = frozenset(b"affero lesser nc nd sa noncommercial noderivatives sharealike".split())
+NEGATIONS = frozenset(b"not never isn wasn aren".split())
+_NEGATED = re.compile(r"(?:\b(?:not|never|no\s+longer)|n['\u2019]t)\s+(?:\w+\s+)?$", re.I)
+_NEAR = 4  # words that two wordings may differ by at one place and still be the same sentence
+
 _ID = r"\(*[\w-]+(?:\.[\w-]+)*\+?\)*"
 _SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
 
@@ -124,6 +148,17 @@ def dense_starts(words: Sequence[bytes], template: Sequence[bytes], reach: int,
                 held -= missing[words[start]] > 0
 
 
+def contradiction(words: Sequence[bytes], template: Sequence[bytes], pairs: Sequence[tuple[int, int]]) -> int | None:
+    """The first word behind a place where the text names a relative of the template's license or denies it, if any."""
+    for (i, j), (k, m) in zip(pairs, pairs[1:]):
+        if (k - i > 1 or m - j > 1) and k - i <= _NEAR + 1 and m - j <= _NEAR + 1:
+            here, there = set(words[i + 1:k]), set(template[j + 1:m])
+            # "GNU Library General" is another license than "GNU General"; "this library" instead of "this program" is not.
+            if (here ^ there) & RELATIVES or (here ^ there) == {b"library"} or (here - there) & NEGATIONS:
+                return k
+    return None
+
+
 def find_notices(words: Sequence[bytes], notices: Mapping[str, Sequence[bytes]], coverage: float) -> list[tuple]:
     """``(notice, coverage, first word, one past the last word)`` of each place that reaches ``coverage``.
 
@@ -155,13 +190,19 @@ def find_notices(words: Sequence[bytes], notices: Mapping[str, Sequence[bytes]],
             if len(pairs) < len(template):  # a better copy may start inside
                 heads = [i for i in range(pairs[0][0] + 1, pairs[-1][0]) if words[i:i + 2] == template[:2]]
                 pairs = max([pairs, *map(aligned, heads)], key=len)
+            denied = contradiction(words, template, pairs)
+            if denied is not None:
+                after = denied
+                continue
             after = pairs[-1][0] + 1
-            found.append((name, len(pairs) / len(template), pairs[0][0], after))
+            share = len(pairs) / max(len(template), after - pairs[0][0])
+            if share >= coverage - 1e-9:
+                found.append((name, share, pairs[0][0], after, len(pairs)))
     best: list[tuple] = []
-    for place in sorted(found, key=lambda x: (-round(x[1] * len(notices[x[0]])), -x[1], x[2], x[0])):
+    for place in sorted(found, key=lambda x: (-x[4], -x[1], x[2], x[0])):
         if all(place[3] <= other[2] or place[2] >= other[3] for other in best):
             best.append(place)
-    return sorted(best, key=lambda x: (x[2], x[0]))
+    return sorted((place[:4] for place in best), key=lambda x: (x[2], x[0]))
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.85) -> DataFrame:
@@ -190,7 +231,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverag
                 if found:
                     normal = text.encode("utf-8", "surrogatepass").translate(NORMAL)
                     spans = character_spans(normal, [place[2:] for place in found])
-                    rows += [(doc_id.as_py(), name, share, *span) for (name, share, _, _), span in zip(found, spans)]
+                    rows += [(doc_id.as_py(), name, share, *span) for (name, share, _, _), span in zip(found, spans)
+                             if not _NEGATED.search(text[max(0, span[0] - 60):span[0]])]
             columns = zip(*rows) if rows else [[]] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 

@@ -103,6 +103,39 @@ def test_license_notices(spark):
         (6, "GPL-3.0", "This work is licensed under the GNU General Public License version 3")]
 
 
+_GNU_HEADER = """{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.
+{0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1}General Public License for more details."""
+
+
+def test_relatives_and_denials_of_a_license(spark):
+    expected = {  # notices made up for the test
+        _GNU_HEADER.format("This program", "Affero "): ["AGPL-3.0-header"],
+        _GNU_HEADER.format("This library", ""): ["GPL-3.0-header"],
+        _GNU_HEADER.format("This library", "Lesser "): ["LGPL-3.0-header"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "This tool is not released under the MIT license.": [], "It isn't released under the MIT license.": [],
+        "This work is not licensed under the GNU General Public License, version 3.": [],
+        "You may sell it or not. Released under the MIT license.": ["MIT"],
+        "Not released under the MIT license before 2020. Now released under the MIT license.": ["MIT"],
+    }
+    frame = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {i: [] for i in range(len(expected))}
+    for row in scan_licenses(frame).collect():
+        found[row.doc_id].append(row.license)
+    assert found == dict(enumerate(expected.values()))
+    assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_a_relative_of_a_whole_text_is_not_that_text():
+    templates = {name: words_of(text) for name, text in NOTICES.items()}
+    other = NOTICES["GPL-3.0-text"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    assert "GPL-3.0-text" not in [x[0] for x in find_notices(words_of(other), templates, 0.85)]
+
+
 def test_every_copy_of_a_notice_is_found():
     notice = b"permission is hereby granted free of charge to any person obtaining a copy of this software to deal in it".split()
     cut = [word for word in notice if word not in (b"hereby", b"charge", b"obtaining")]
