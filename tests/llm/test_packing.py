@@ -11,6 +11,7 @@ import pytest
 from flarewatch.llm.packing import pack_documents
 from flarewatch.llm.token_rollup import TokenRollup, document_tokens
 from flarewatch.llm.tokens import WORD_BPE, WordTokenizer
+from flarewatch.operators.parallel import at_the_same_time
 from flarewatch.sources.tables import new_run_dir, read_table
 
 # Made-up texts with the cases that differ between a tokenizer and splitting at white space.
@@ -96,3 +97,17 @@ def test_signed_batches_keep_totals(spark):
     assert totals(rollup) == {("a", "en"): (2, 3), ("b", "en"): (1, 3)}
     assert rollup.commit("third", deletes=spark.createDataFrame([(1,)], "doc_id long"))
     assert totals(rollup) == {("a", "en"): (2, 3)}
+    rollup.fold()
+    assert totals(rollup) == {("a", "en"): (2, 3)} and not rollup.commit("second", revised)
+    assert rollup.commit("fourth", revised)
+    assert totals(rollup) == {("a", "en"): (2, 3), ("b", "en"): (1, 3)}
+
+
+def test_batches_committed_at_the_same_time_revise_a_document_once_each(spark):
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
+    rollup = TokenRollup(spark, new_run_dir(spark, "rollup-test"))
+    batches = [spark.createDataFrame([(1, "a", "en", "t", 10 ** n), (n + 2, "a", "en", "t", 0)], schema) for n in range(3)]
+    assert all(at_the_same_time(spark, lambda n: rollup.commit(f"batch {n}", batches[n]), range(3), 3))
+    (docs, tokens), = totals(rollup).values()
+    assert docs == 4 and tokens in (1, 10, 100)
+    assert TokenRollup(spark, new_run_dir(spark, "rollup-test")).commit("empty", batches[0].limit(0))
