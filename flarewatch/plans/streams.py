@@ -1,8 +1,8 @@
 """Streaming jobs over the tables of a data folder.
 
 Each job streams one table (a landing folder in production, a single file
-here), runs until the available input is consumed, and returns the committed
-result.  Checkpoints and outputs live in a fresh run folder under the work
+here) in batches of bounded size, however many files they are, runs until the
+available input is consumed, and returns the committed result.  Checkpoints and outputs live in a fresh run folder under the work
 folder unless given.
 """
 
@@ -30,7 +30,7 @@ def stream_validate_observations(spark: SparkSession, data_dir: str, run_dir: st
     run = run_dir or new_run_dir(spark, "stream_validate")
     valid, _ = observations.validate_stream(
         spark, table_path(data_dir, "observations"), _schema(spark, data_dir, "observations"), f"{run}/out",
-        f"{run}/checkpoint")
+        f"{run}/checkpoint", max_files_per_trigger=None)
     return valid
 
 
@@ -54,7 +54,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, run_dir: str | None
     run = run_dir or new_run_dir(spark, "stream_daily")
     return log_rollups.daily_rollup_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
-        f"{run}/checkpoint")
+        f"{run}/checkpoint", max_files_per_trigger=None)
 
 
 def stream_trigger_frequency(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_trigger_frequency(spark: SparkSession, data_dir: str, run_dir: str |
     run = run_dir or new_run_dir(spark, "stream_triggers")
     return log_rollups.trigger_rollup_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
-        f"{run}/checkpoint")
+        f"{run}/checkpoint", max_files_per_trigger=None)
 
 
 def stream_user_summary(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_user_summary(spark: SparkSession, data_dir: str, run_dir: str | None
     run = run_dir or new_run_dir(spark, "stream_users")
     return log_rollups.user_rollup_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
-        f"{run}/checkpoint")
+        f"{run}/checkpoint", max_files_per_trigger=None)
 
 
 def stream_user_window(spark: SparkSession, data_dir: str, run_dir: str | None = None, as_of=None,
@@ -82,7 +82,7 @@ def stream_user_window(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = run_dir or new_run_dir(spark, "stream_user_window")
     return log_rollups.user_window_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/partials",
-        f"{run}/checkpoint", as_of, days)
+        f"{run}/checkpoint", as_of, days, max_files_per_trigger=None)
 
 
 def stream_user_recent(spark: SparkSession, data_dir: str, run_dir: str | None = None, as_of=None,

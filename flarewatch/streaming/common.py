@@ -13,6 +13,8 @@ from flarewatch.sources.tables import filesystem
 
 # Batches after which the partial results of a stream are folded into one snapshot.
 FOLD_AFTER = 100
+# Bytes of files that one batch takes at most when their number is not limited; a batch has at least one file.
+BATCH_BYTES = 1 << 30
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -24,12 +26,14 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def parquet_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(spark, source))
-    )
+def parquet_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The files of ``source`` as a stream.
+
+    A batch costs seconds however small it is, so a backlog of many files is
+    better taken by size: ``None`` reads up to ``BATCH_BYTES`` at a time.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, source))
 
 
 def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:

@@ -28,7 +28,7 @@ def _summed(parts: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> Dat
 
 def _rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
                    partial: Callable[[DataFrame], DataFrame], keys: Sequence[str], counts: Sequence[str],
-                   max_files_per_trigger: int, fold_after: int) -> DataFrame:
+                   max_files_per_trigger: int | None, fold_after: int) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(partial(batch), f"{out_dir}/batch={batch_id}")
 
@@ -38,7 +38,7 @@ def _rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir
 
 
 def daily_rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
+                        max_files_per_trigger: int | None = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
     """Per UTC date: total, exact risk-level counts and flares over all rows seen."""
     counts = ["total_predictions", "high_risk_count", "moderate_risk_count", "low_risk_count", "flare_count"]
     return _rollup_stream(spark, source, schema, out_dir, checkpoint, la.daily_counts, ["date"], counts,
@@ -46,7 +46,7 @@ def daily_rollup_stream(spark: SparkSession, source: str, schema: StructType, ou
 
 
 def trigger_rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
-                          max_files_per_trigger: int = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
+                          max_files_per_trigger: int | None = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
     """Per (UTC date, stored trigger): elements, high ones and flares over all rows seen."""
     return _rollup_stream(spark, source, schema, out_dir, checkpoint, la.daily_trigger_counts, ["date", "trigger"],
                           ["count", "high_count", "flare_count"], max_files_per_trigger, fold_after)
@@ -62,14 +62,14 @@ def _with_rate(totals: DataFrame) -> DataFrame:
 
 
 def user_rollup_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
+                       max_files_per_trigger: int | None = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
     """Per user (byte for byte): predictions, flares and flare rate over all rows seen."""
     return _with_rate(_rollup_stream(spark, source, schema, out_dir, checkpoint, _user_counts, ["user_id"], _USER_COUNTS,
                                      max_files_per_trigger, fold_after))
 
 
 def user_window_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str, as_of=None,
-                       days: int = DEFAULT_DAYS, max_files_per_trigger: int = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
+                       days: int = DEFAULT_DAYS, max_files_per_trigger: int | None = 1, fold_after: int = FOLD_AFTER) -> DataFrame:
     """As ``user_rollup_stream``, over the rows seen that lie in the trailing window.
 
     The window's first day is counted from totals per instant and all later

@@ -35,7 +35,7 @@ def new_requests(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
 
 
 def validate_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                    max_files_per_trigger: int | None = 1) -> tuple[DataFrame, DataFrame]:
     """Split arriving requests into valid rows and a quarantine with reasons.
 
     Returns the valid and quarantined rows committed so far.
@@ -53,7 +53,7 @@ def validate_stream(spark: SparkSession, source: str, schema: StructType, out_di
 
 
 def score_stream(spark: SparkSession, source: str, schema: StructType, model: PipelineModel, rules, out_dir: str,
-                 checkpoint: str, log_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                 checkpoint: str, log_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Score arriving requests with a model fixed for the run; results and a
     quarantine per batch, and rows with a user appended to the log."""
     def handle(batch: DataFrame, batch_id: int) -> None:

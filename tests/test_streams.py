@@ -151,3 +151,11 @@ def test_user_window_moves_on_and_survives_snapshots(spark, sf0001):
     for as_of in ("2025-11-20T07:30:00", "2025-12-24T18:00:00", "2027-01-01"):  # nothing is left in the last one
         assert window(as_of) == batch(log, as_of)
     assert sorted(n for n in os.listdir(f"{run}/p/dates") if n.startswith("through=")) == ["through=2"]
+
+
+def test_a_backlog_of_files_is_one_batch(spark, odd):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{odd}/observations.parquet").repartition(5).write.parquet(f"{folder}/observations.parquet")
+    valid = streams.stream_validate_observations(spark, folder, f"{folder}/run")
+    assert_same(valid, odd, reference_sql("validate_observations"))
+    assert [n for n in os.listdir(f"{folder}/run/out/valid") if n.startswith("batch=")] == ["batch=0"]
