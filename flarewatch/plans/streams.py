@@ -46,7 +46,8 @@ def stream_score_observations(spark: SparkSession, data_dir: str, run_dir: str |
     rules = load_rules(read_table(spark, data_dir, "trigger_rules"), "primary")
     return observations.score_stream(
         spark, table_path(data_dir, "observations"), _schema(spark, data_dir, "observations"), model, rules,
-        f"{run}/out", f"{run}/checkpoint", output_dir(spark, "stream_prediction_log", table_path(data_dir, "observations")))
+        f"{run}/out", f"{run}/checkpoint", output_dir(spark, "stream_prediction_log", table_path(data_dir, "observations")),
+        max_files_per_trigger=None)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
