@@ -102,4 +102,5 @@ def stream_flare_sessions(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Each user's flare sessions, kept from the prediction log read as a stream, late rows included."""
     run = run_dir or new_run_dir(spark, "stream_flare_sessions")
     return user_state.flare_session_stream(
-        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/checkpoint", gap)
+        spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"), f"{run}/checkpoint", gap,
+        max_files_per_trigger=None)

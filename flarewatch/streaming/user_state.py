@@ -1,104 +1,59 @@
-"""What is known of each user, kept in Spark's state store while the log is read as a stream.
+"""What is known of each user, kept while the log is read as a stream.
 
-A state holds the latest rows of a user, or the user's flare sessions, and a
-late row takes its place in it, so the result never depends on the order of
-arrival.  State and read position are committed together, which makes every
-row count once across restarts.  Results are read from the state itself.
+Each batch is reduced to what may change a user's result, the latest rows or
+parts of flare sessions, and written under its number beside the read position.
+Results join what all batches left, so they never depend on the order of
+arrival, and every row counts once across restarts.  Now and then the parts are
+folded into a snapshot.
 
-An account may own a third of the log.  Rows are therefore reduced to what may
-change the state before they are sent to the task that holds it.
+An account may own a third of the log.  Rows are therefore reduced before they
+are sent to the task that joins those of a user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from flarewatch.functions.rules import Rule
 from flarewatch.functions.time import DEFAULT_DAYS, in_trailing_window
-from flarewatch.operators.users import described
-from flarewatch.streaming.common import parquet_stream, run_available
+from flarewatch.operators.users import described, latest_per_user
+from flarewatch.streaming.common import fold_batches, parquet_stream, read_batches, run_available, write_batch_once
 
-_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_RECENT = "ts long, id long, prediction int, confidence double, pain_score int, trigger_names array<string>"
-_SESSION = "started long, ended long, flares long, peak double"
-_STATE = "rows"
+_RECENT = "user_id string, id long, ts timestamp, prediction int, confidence double, pain_score int, trigger_names array<string>"
+_PARTS = "user_id string, slot long, started long, ended long, flares long, peak double"
+_SESSIONS = "array<struct<started: long, ended: long, flares: long, peak: double>>"
 
 
-class _UserState(StatefulProcessor):
-    """A list of tuples per user, into which ``merge`` puts new ones; returns nothing."""
-
-    def __init__(self, schema: str, merge: Callable[[list[tuple]], list[tuple]]):
-        self.schema, self.merge = schema, merge
-        self.columns = [field.split()[0] for field in schema.split(", ")]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState(_STATE, self.schema)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator:
-        import numpy as np
-        import pandas as pd
-
-        known = [tuple(row) for row in self.rows.get()]
-        fresh = [tuple(value.tolist() if isinstance(value, np.ndarray) else value for value in row)
-                 for frame in rows for row in frame[self.columns].itertuples(index=False, name=None)]
-        merged = self.merge(known + fresh)
-        if merged != known:
-            self.rows.put(merged)
-        yield pd.DataFrame({"user_id": pd.Series([], dtype=str)})
-
-    def close(self) -> None:
-        pass
-
-
-def _own_session(spark: SparkSession) -> SparkSession:
-    """A session in which streams keep their state in RocksDB; the caller's settings stay."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _PROVIDER)
-    return session
-
-
-def _kept(reduced: DataFrame, schema: str, merge: Callable[[list[tuple]], list[tuple]], checkpoint: str, spark: SparkSession) -> DataFrame:
-    """Bring the state up to date with all rows there are, and read it."""
-    updated = reduced.groupBy("user_id").transformWithStateInPandas(_UserState(schema, merge), "user_id string", "Update", "None")
-    run_available(updated, lambda batch, _: batch.write.format("noop").mode("overwrite").save(), checkpoint)
-    state = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
-    return state.select("key.user_id", "list_element.*")
-
-
-def _latest_of_batches(k: int):
-    """At most ``k`` rows of a user from each Arrow batch."""
-    def reduce(frames):
-        for frame in frames:
-            yield frame.sort_values(["ts", "id"], ascending=False).groupby("user_id", sort=False).head(k)
-
-    return reduce
+def _kept(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame], schema: str,
+          checkpoint: str, spark: SparkSession) -> DataFrame:
+    """What ``reduce`` has left of all batches so far; ``combine`` merges it into fewer rows of the same meaning."""
+    kept = f"{checkpoint}/kept"
+    run_available(stream, lambda batch, batch_id: write_batch_once(reduce(batch), f"{kept}/batch={batch_id}"), checkpoint)
+    fold_batches(spark, kept, combine)
+    return read_batches(spark, kept, schema)
 
 
 def recent_stream(spark: SparkSession, source: str, schema: StructType, rules: Sequence[Rule], checkpoint: str, as_of=None,
-                  days: int = DEFAULT_DAYS, k: int = 15, max_files_per_trigger: int = 1) -> DataFrame:
+                  days: int = DEFAULT_DAYS, k: int = 15, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Read new files of the log, then return each user's ``k`` latest rows in the trailing window.
 
     Any ``as_of`` may be asked for at any time: the window has no upper end, so
     it only leaves out rows of the kept lists.
     """
-    rows = parquet_stream(_own_session(spark), source, schema, max_files_per_trigger).select(
+    rows = parquet_stream(spark, source, schema, max_files_per_trigger).select(
         "user_id", "id", "ts", "prediction", "confidence", "features")
-    reduced = rows.withColumn("ts", F.unix_micros("ts")).mapInPandas(
-        _latest_of_batches(k), "user_id string, id long, ts long, prediction int, confidence double, features string")
 
-    def latest(rows: list[tuple]) -> list[tuple]:
-        return sorted(rows, key=lambda row: row[:2], reverse=True)[:k]
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_user(rows, k).drop("position")
 
-    state = _kept(described(reduced, rules).drop("features"), _RECENT, latest, checkpoint, spark)
-    found = state.withColumn("ts", F.timestamp_micros("ts")).filter(in_trailing_window("ts", as_of, days))
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("id")))  # at most k rows
-    return found.select("user_id", position.alias("position"), "id", "ts", "prediction", "confidence", "pain_score", "trigger_names")
+    kept = _kept(rows, lambda batch: described(latest(batch), rules).drop("features"), latest, _RECENT, checkpoint, spark)
+    return latest_per_user(kept.filter(in_trailing_window("ts", as_of, days)), k).select(
+        "user_id", F.col("position").cast("int"), "id", "ts", "prediction", "confidence", "pain_score", "trigger_names")
 
 
 def joined_sessions(parts: list[tuple], gap: int) -> list[tuple]:
@@ -112,30 +67,30 @@ def joined_sessions(parts: list[tuple], gap: int) -> list[tuple]:
     return joined
 
 
-def _sessions_of_batches(gap: int):
-    """The flares of a user in each Arrow batch, joined to sessions."""
-    def reduce(frames):
-        import pandas as pd
-
-        for frame in frames:
-            found = [(user, *part) for user, rows in frame.groupby("user_id", sort=False)
-                     for part in joined_sessions([(ts, ts, 1, p) for ts, p in zip(rows["ts"].tolist(), rows["probability"].tolist())], gap)]
-            yield pd.DataFrame(found, columns=["user_id", "started", "ended", "flares", "peak"])
-
-    return reduce
+def _merged_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "slot").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("flares").alias("flares"), F.max("peak").alias("peak"))
 
 
 def flare_session_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, gap: timedelta = timedelta(days=7),
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """Read new files of the log, then return each user's flare sessions.
 
     A session goes on as long as each flare comes less than ``gap`` after the
     one before.  No row is too late: one that arrives last may open, lengthen or join sessions.
+    Time is cut into slots as long as ``gap``: flares of one slot always share a
+    session, so a user has one part for each slot at most, however many flares.
     """
     width = gap // timedelta(microseconds=1)
-    flares = parquet_stream(_own_session(spark), source, schema, max_files_per_trigger).filter("prediction = 1").select(
-        "user_id", F.unix_micros("ts").alias("ts"), "probability")
-    state = _kept(flares.mapInPandas(_sessions_of_batches(width), f"user_id string, {_SESSION}"), _SESSION,
-                  lambda parts: joined_sessions(parts, width), checkpoint, spark)
-    return state.select("user_id", F.timestamp_micros("started").alias("session_start"), F.timestamp_micros("ended").alias("session_end"),
-                        "flares", F.col("peak").alias("peak_probability"))
+    if width < 1:
+        raise ValueError("gap must be positive")
+    moment = F.unix_micros("ts")
+    flares = parquet_stream(spark, source, schema, max_files_per_trigger).filter("prediction = 1").select(
+        "user_id", (moment - F.pmod(moment, F.lit(width))).alias("slot"), moment.alias("started"), moment.alias("ended"),
+        F.lit(1).cast("long").alias("flares"), F.col("probability").alias("peak"))
+    kept = _kept(flares, _merged_parts, _merged_parts, _PARTS, checkpoint, spark)
+    join = F.udf(lambda parts: joined_sessions(parts, width), _SESSIONS)
+    users = _merged_parts(kept).groupBy("user_id").agg(F.collect_list(F.struct("started", "ended", "flares", "peak")).alias("parts"))
+    return users.select("user_id", F.inline(join("parts"))).select(
+        "user_id", F.timestamp_micros("started").alias("session_start"), F.timestamp_micros("ended").alias("session_end"),
+        "flares", F.col("peak").alias("peak_probability"))

@@ -57,3 +57,15 @@ def test_joined_sessions_do_not_depend_on_parts():
     whole = joined_sessions(flares, 6)
     assert whole == [(0, 9, 4, 0.09), (20, 22, 2, 0.22), (40, 40, 1, 0.4)]
     assert joined_sessions(joined_sessions(flares[::2], 6) + joined_sessions(flares[1::2], 6), 6) == whole
+
+
+def test_many_flares_of_a_user_leave_one_part_a_week(spark):
+    landing, checkpoint = new_run_dir(spark, "landing"), new_run_dir(spark, "sessions-test")
+    start = datetime(2025, 3, 1)
+    rows = spark.range(3000).select(  # a flare every ten minutes, for about three weeks
+        F.lit("a").alias("user_id"), (F.lit(start) + F.make_dt_interval(mins=F.col("id").cast("int") * 10)).alias("ts"),
+        F.lit(1).alias("prediction"), F.lit(0.9).alias("probability"))
+    rows.write.parquet(landing)
+    found, = flare_session_stream(spark, landing, rows.schema, checkpoint, max_files_per_trigger=None).collect()
+    assert (found.flares, found.session_start, found.session_end) == (3000, start, start + timedelta(minutes=29990))
+    assert spark.read.parquet(f"{checkpoint}/kept/batch=0").count() <= 4
