@@ -95,7 +95,8 @@ def stream_user_recent(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = run_dir or new_run_dir(spark, "stream_user_recent")
     return user_state.recent_stream(
         spark, table_path(data_dir, "prediction_log"), _schema(spark, data_dir, "prediction_log"),
-        load_rules(read_table(spark, data_dir, "trigger_rules"), NAME_RULES), f"{run}/checkpoint", as_of, days)
+        load_rules(read_table(spark, data_dir, "trigger_rules"), NAME_RULES), f"{run}/checkpoint", as_of, days,
+        max_files_per_trigger=None)
 
 
 def stream_flare_sessions(spark: SparkSession, data_dir: str, run_dir: str | None = None, gap: timedelta = timedelta(days=7)) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flarewatch.functions.rules import load_rules
 from flarewatch.plans import reference_sql
 from flarewatch.plans.log_analytics import NAME_RULES, user_recent_predictions
-from flarewatch.plans.streams import stream_flare_sessions
+from flarewatch.plans.streams import stream_flare_sessions, stream_user_recent
 from flarewatch.sources.tables import new_run_dir, read_table
 from flarewatch.streaming.user_state import flare_session_stream, joined_sessions, recent_stream
 from tests.frames import assert_same
@@ -69,3 +69,12 @@ def test_many_flares_of_a_user_leave_one_part_a_week(spark):
     found, = flare_session_stream(spark, landing, rows.schema, checkpoint, max_files_per_trigger=None).collect()
     assert (found.flares, found.session_start, found.session_end) == (3000, start, start + timedelta(minutes=29990))
     assert spark.read.parquet(f"{checkpoint}/kept/batch=0").count() <= 4
+
+
+def test_latest_rows_of_many_files_are_found_in_one_batch(spark, sf0001):
+    folder = new_run_dir(spark, "many-files")
+    read_table(spark, sf0001, "prediction_log").repartition(5).write.parquet(f"{folder}/prediction_log.parquet")
+    read_table(spark, sf0001, "trigger_rules").write.parquet(f"{folder}/trigger_rules.parquet")
+    found = stream_user_recent(spark, folder, f"{folder}/run")
+    assert rows_of(found) == rows_of(user_recent_predictions(spark, sf0001))
+    assert spark.read.parquet(f"{folder}/run/checkpoint/kept").select("batch").distinct().count() == 1
