@@ -6,7 +6,7 @@ import pytest
 
 from flarewatch.llm.decontamination import find_benchmark_text, without_benchmark_text, words_of
 from flarewatch.llm.license_scan import NOTICES, align, find_notices, scan_licenses, tagged_licenses
-from flarewatch.llm.suffix_dedup import front_code, front_decode, merge_runs, remove_repeated_passages
+from flarewatch.llm.suffix_dedup import front_code, front_decode, merge_runs, places_by_value, remove_repeated_passages
 
 
 def made_up_documents():
@@ -45,6 +45,14 @@ def test_repeated_passages(spark, length, block_bytes):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_places_of_values_are_complete_and_in_order():
+    import numpy as np
+
+    values = np.array([7, 3, 7, 9, 3, 7], np.uint64)
+    assert {value: places.tolist() for value, places in places_by_value(values).items()} == {3: [1, 4], 7: [0, 2, 5], 9: [3]}
+    assert places_by_value(values[:0]) == {}
+
+
 def test_merging_runs_knows_shared_prefixes():
     import numpy as np
 
