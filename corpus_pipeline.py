@@ -32,9 +32,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     folder = new_run_dir(spark, "dropped-duplicates")
     texts.join(smallest, "component").filter(~first | (F.col("copies") > 1)).select(*key, first.alias("first")).write.parquet(folder)
     found = spark.read.parquet(folder)
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    repeated = hashed.join(found.filter("first"), key, "left_semi").groupBy(*key).agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return hashed.join(found, key, "left_anti").select(*docs.columns).union(repeated.select("row.*"))
+    # Texts are moved once: rows of a text to keep share a number, so one of them stays; every other row has its own.
+    marked = docs.withColumn("text_hash", F.xxhash64("text")).join(found, key, "left").filter("first IS NULL OR first")
+    numbered = marked.withColumn("copy", F.when(F.col("first"), F.lit(-1)).otherwise(F.monotonically_increasing_id()))
+    return numbered.groupBy(*key, "copy").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

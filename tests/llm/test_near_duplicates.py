@@ -107,3 +107,12 @@ def test_one_row_of_each_group_is_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(row) for row in keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, copied), (2, clean), (3, "nine ten"), (5, None), (None, copied)], key=str)
+
+
+def test_texts_are_read_once_to_keep_one_of_each_group(spark, tmp_path, capsys):
+    texts = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (None, "alone"), (3, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    kept = keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents"), "")
+    kept.explain()
+    assert capsys.readouterr().out.count("text:string") == 1  # scans name their columns so
+    assert {tuple(row) for row in kept.collect()} == {texts[0], *texts[3:]} and kept.count() == 3

@@ -79,6 +79,13 @@ def test_ids_equal_those_of_the_tokenizer(name):
     assert list(WordTokenizer(path).encode(pa.array([], pa.string()))) == []
 
 
+def test_a_worker_keeps_few_words():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE))
+    for start in range(0, 390_000, 130_000):  # made-up words, all different
+        list(tokenizer.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 130_000))])))
+        assert len(tokenizer._known) <= 260_000
+
+
 def totals(rollup):
     return {(row.source, row.lang): (row.docs, row.tokens) for row in rollup.totals().collect()}
 
