@@ -14,7 +14,9 @@ WORD_BPE = "word_bpe_49k.json"
 
 _TOGETHER = 1 << 22  # bytes of text that are split into words at once
 _WORDS_TOGETHER = 4096  # words that are encoded at once; each takes far more memory until its ids are packed
+_WORDS_JOINED = 512  # words of letters that are encoded as one text
 _LETTERS = {bytes([letter]) for letter in b"abcdefghijklmnopqrstuvwxyz"}
+_ACCENTED = {letter.encode() for letter in map(chr, range(0xC0, 0x250)) if letter.lower().isalpha()}
 _MARKS = (b",", b".")
 
 
@@ -42,6 +44,7 @@ class WordTokenizer:
         self._known: dict[bytes, bytes] = {}
         self._limits, self._bytes = (cache_words, cache_bytes), 0
         self._added_starts = {token.content[:2] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._last = self._word_ends()
         self._marks = {mark: self._whole(mark.decode()) for mark in _MARKS}
         words = ["it", "was", "one", ",", "two", ".", "été", "3"]
         self._by_word = self._whole(" It  WAS\none, Two. Été 3 ") == b"".join(map(self._whole, words))
@@ -53,6 +56,41 @@ class WordTokenizer:
     def _whole(self, text: str) -> bytes:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _word_ends(self) -> np.ndarray | None:
+        """For each id whether it ends a word; none if the tokenizer doesn't mark the ends of words."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        last = np.zeros(max(vocabulary.values()) + 1, bool)
+        last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return last
+
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (self._packed(encoding.ids) for encoding in found)
+
+    def _new(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their ids.
+
+        A word of letters is one word to the tokenizer too, so many of them are
+        encoded as one text, which is much faster, and told apart by the ids that end words.
+        """
+        texts = [word.decode() for word in words]
+        letters = [text for text in texts if text.isalpha()] if self._last is not None else []
+        parts = [letters[at:at + _WORDS_JOINED] for at in range(0, len(letters), _WORDS_JOINED)]
+        found = self._tokenizer.encode_batch_fast([" ".join(part) for part in parts], add_special_tokens=False)
+        known = {}
+        for part, encoding in zip(parts, found):
+            ids = np.array(encoding.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self._last[ids]) + 1)).tolist()
+            if len(ends) == len(part) and ends[-1] == ids.nbytes:
+                packed = ids.tobytes()
+                known.update(zip(part, [packed[begin:end] for begin, end in zip([0, *ends], ends)]))
+        others = [text for text in texts if text not in known]
+        known.update(zip(others, self._each(others)))
+        return zip(words, map(known.__getitem__, texts))
+
     def _ids(self, words: list[bytes]) -> list[bytes]:
         """Ids of distinct words; a comma or full stop after a letter is a token of its own."""
         if len(self._known) >= self._limits[0] or self._bytes >= self._limits[1]:
@@ -61,12 +99,10 @@ class WordTokenizer:
         known = self._known
         new = [word for word in words if word not in known]
         if new:
-            ended = [word for word in new if word[-1:] in _MARKS and word[-2:-1] in _LETTERS]
+            ended = [word for word in new if word[-1:] in _MARKS and (word[-2:-1] in _LETTERS or word[-3:-1] in _ACCENTED)]
             stems = list(set(new).difference(ended).union([word[:-1] for word in ended]).difference(known))
             for at in range(0, len(stems), _WORDS_TOGETHER):
-                part = stems[at:at + _WORDS_TOGETHER]
-                found = self._tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-                known.update(zip(part, (self._packed(encoding.ids) for encoding in found)))
+                known.update(self._new(stems[at:at + _WORDS_TOGETHER]))
             known.update([(word, known[word[:-1]] + self._marks[word[-1:]]) for word in ended])
             self._bytes += sum(map(len, new)) + sum(map(len, stems))
         return list(map(known.__getitem__, words))

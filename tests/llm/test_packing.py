@@ -86,6 +86,24 @@ def test_a_worker_keeps_few_words():
         assert len(tokenizer._known) <= 260_000
 
 
+def test_new_words_of_letters_are_encoded_together():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE))
+    expected = tokenizer._tokenizer
+    calls = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            calls.append(len(texts))
+            return expected.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    tokenizer._tokenizer = Counting()
+    letters = "abcdefghijklmnopqrstuvwxyzäöüéß"  # made-up words, all different
+    words = [a + b + c + mark for a, b, mark in zip(letters, letters[3:], ",. " * 10) for c in letters]
+    ids, = tokenizer.encode(pa.array([" ".join(words)]))
+    assert np.frombuffer(ids, "<u4").tolist() == expected.encode(" ".join(words), add_special_tokens=False).ids
+    assert sum(calls) < len(words) / 100
+
+
 def totals(rollup):
     return {(row.source, row.lang): (row.docs, row.tokens) for row in rollup.totals().collect()}
 
