@@ -41,14 +41,17 @@ def rescore_prediction_log(spark: SparkSession, data_dir: str, unscored_path: st
     model = load_or_train(spark, data_dir)
     log = parse_log(read_table(spark, data_dir, "prediction_log"))
     missing = F.filter(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in MODEL_FEATURES]), lambda f: f.isNotNull())
-    log = log.withColumn("missing", missing)
-    reason = F.when(F.col("features_ok"), F.concat(F.lit("missing: "), F.array_join("missing", ", "))).otherwise(
-        F.lit("features are not a JSON object"))
-    log.filter(F.size("missing") > 0).select("id", "ts", reason.alias("reason")).write.parquet(
+    reason = F.when(~F.col("features_ok"), F.lit("features are not a JSON object")).when(
+        F.size(missing) > 0, F.concat(F.lit("missing: "), F.array_join(missing, ", ")))
+    # Stored, so that each document is parsed once for both parts.
+    parsed = f"{new_run_dir(spark, 'parsed_predictions')}/rows"
+    log.select("id", "ts", "prediction", "probability", *MODEL_FEATURES, reason.alias("reason")).write.parquet(parsed)
+    log = spark.read.parquet(parsed)
+    log.filter(F.col("reason").isNotNull()).select("id", "ts", "reason").write.parquet(
         unscored_path or new_run_dir(spark, "unscored_predictions"))
     # The model adds columns of its own named prediction and probability.
     stored = F.struct("id", "ts", "prediction", "probability").alias("stored")
-    scored = md.score(model, log.filter(F.size("missing") == 0).select(stored, *MODEL_FEATURES), ["stored"])
+    scored = md.score(model, log.filter(F.col("reason").isNull()).select(stored, *MODEL_FEATURES), ["stored"])
     now = predicted_class(F.col("probability"))
     return scored.select("stored.*", F.col("probability").alias("new_probability"), now.alias("new_prediction"),
                          (now != F.col("stored.prediction")).alias("changed"))

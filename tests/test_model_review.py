@@ -115,6 +115,11 @@ def test_rescoring_accounts_for_every_logged_row(spark, sf0001, few_trees, monke
     assert all(r.changed == (r.new_prediction != r.prediction) and r.new_prediction == (r.new_probability > 0.5) for r in got)
 
 
+def test_scoring_the_log_again_parses_it_once(spark, sf0001, few_trees):
+    scored = model_review.rescore_prediction_log(spark, sf0001)
+    assert "from_json" not in scored._jdf.queryExecution().toString()
+
+
 def test_each_check_sees_what_earlier_ones_saved(spark, sf0001, few_trees, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text('{"min_accuracy": 0.0, "min_auc": 0.0, "nested": {"min_auc": 1.0}}')
