op7_embedding_near_dedup: set vectors without near duplicates aside in blocks

Symptom: finding near duplicates inside the leaves of the trees took most of the query's CPU, nearly all of it in Python.
Evidence: each vector without a near duplicate was compared with the rest of its leaf in a pass of its own, which also copied the rest. Over 51,282 vectors on 6 local cores this stage took 90 of 127 s of task time.
Fix: up to 256 vectors are compared with the rest of the leaf in one matrix product, and those that link with nothing are set aside together. The others are joined as before, so the links are the same, and a leaf full of copies still takes few passes.
Effect: at 0.6 GB of input CPU 296 -> 235 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2714 -> 1189 s, shuffle 22.76 -> 22.76 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 277 -> 245 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -139,7 +139,11 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.93, trees: int
                 by = np.where((by < 0) & close.any(axis=0), at + close.argmax(axis=0), by)
             return by
 
-        ends, starts = spanning_links(len(node), linked)
+        def alone(rows, others):
+            # Products of many rows may round otherwise than those of one; ``linked`` decides close calls.
+            return (vectors[rows] @ vectors[others].T >= threshold - 1e-9).sum(axis=1) <= 1
+
+        ends, starts = spanning_links(len(node), linked, alone)
         return node[ends], node[starts]
 
     def count(part):

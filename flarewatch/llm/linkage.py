@@ -97,17 +97,24 @@ def map_parts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, parsed)
 
 
-def spanning_links(count: int, linked: Callable) -> tuple:
+def spanning_links(count: int, linked: Callable, alone: Callable | None = None) -> tuple:
     """Links that join ``count`` rows as all their links do: positions of each row and of one before it.
 
     ``linked(rows, others)`` tells for each of ``others`` the first of ``rows``
     linked with it, or -1.  Rows that are reached are not compared again, so
-    a group of copies takes one pass.
+    a group of copies takes one pass.  Where most rows have no link,
+    ``alone(rows, others)`` saves them a pass each: it tells for many ``rows``
+    at once, which lead ``others``, whether they link with none but themselves.
     """
     import numpy as np
 
-    left, ends, starts = np.arange(count), [], []
+    left, ends, starts, asked = np.arange(count), [], [], 0
     while len(left) > 1:
+        if alone and left[0] >= asked:
+            rows = left[:256]
+            asked = rows[-1] + 1
+            left = np.concatenate((rows[~alone(rows, left)], left[256:]))
+            continue
         front, left = left[:1], left[1:]
         while len(front) and len(left):
             by = linked(front, left)

@@ -8,7 +8,7 @@ import pytest
 from corpus_pipeline import keep_one_of_each_group
 from flarewatch.llm.decontamination import words_of
 from flarewatch.llm.embedding_dedup import near_duplicate_vectors
-from flarewatch.llm.linkage import components
+from flarewatch.llm.linkage import components, spanning_links
 from flarewatch.llm.ngram_join import near_duplicates
 
 
@@ -93,6 +93,28 @@ def test_vectors_match_all_pairs(spark, settings):
     assert sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=repr) == grouped([r[0] for r in rows], linked)
 
 
+def test_rows_without_links_take_no_pass_each():
+    close = np.eye(1000, dtype=bool)
+    for a, b in [(3, 700), (700, 900), (255, 256), (998, 999), *((400, i) for i in range(401, 500))]:
+        close[a, b] = close[b, a] = True
+    passes = []
+
+    def linked(rows, others):
+        passes.append(len(rows))
+        found = close[np.ix_(rows, others)]
+        return np.where(found.any(axis=0), found.argmax(axis=0), -1)
+
+    def alone(rows, others):
+        return close[np.ix_(rows, others)].sum(axis=1) <= 1
+
+    for count in (0, 1, 2, 1000):
+        every = spanning_links(count, linked)
+        passes.clear()
+        found = spanning_links(count, linked, alone)
+        assert [x.tolist() for x in found] == [x.tolist() for x in every]
+        assert len(passes) < 15
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(40))
     random.Random(1).shuffle(chain)
